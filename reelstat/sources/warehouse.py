@@ -60,8 +60,9 @@ class LakeWarehouse:
         return df.drop(BATCH_COL) if schema is None else df.select(*schema.fieldNames())
 
     # -- idempotent appends ------------------------------------------------------------
-    def append_batch(self, df: DataFrame, table: str, batch_id: int) -> None:
-        """Append one micro-batch; a replay of the same batch id replaces its earlier attempt."""
+    def append_batch(self, df: DataFrame, table: str, batch_id: int, query_name: str = "") -> None:
+        """Append one micro-batch; a replay of the same batch id replaces its earlier attempt.
+        Each streaming query appends to a table of its own, so ``query_name`` is not needed."""
         df.write.mode("overwrite").parquet(f"{self.path(table)}/{BATCH_COL}={batch_id}")
 
     def batches_before(self, spark: SparkSession, table: str, batch_id: int, schema: T.StructType) -> DataFrame:
