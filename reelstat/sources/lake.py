@@ -36,17 +36,21 @@ def scan_json_documents(spark: SparkSession, path: str, schema: T.StructType, **
     return spark.read.schema(schema).options(multiLine=True, **options).json(path)
 
 
+# Spark's CSV reader and writer trim surrounding white space unless told not to.
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV files with a header line, standard double-quote quoting and embedded line
-    breaks. A declared schema avoids the inference pass; without one, types are inferred."""
-    reader = spark.read.options(header=True, multiLine=True, escape='"')
+    breaks; white space around values is kept. A declared schema avoids the inference pass; without one, types are inferred."""
+    reader = spark.read.options(header=True, multiLine=True, escape='"', **_KEEP_SPACES)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV files with a header; fields with commas, quotes or line breaks are quoted."""
-    df.write.mode("overwrite").options(header=True, escape='"').csv(path)
+    df.write.mode("overwrite").options(header=True, escape='"', **_KEEP_SPACES).csv(path)
 
 
 def scan_parquet(spark: SparkSession, path: str, merge_schema: bool = False, recursive: bool = False) -> DataFrame:
