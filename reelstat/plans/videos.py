@@ -319,8 +319,14 @@ JOIN (SELECT video_id, COUNT(*) AS chart_rows, MAX(views) AS max_chart_views, MI
 
 def land_records_by_day(videos: DataFrame, raw_dir: str) -> None:
     """Append records to the raw zone as JSON, one append per UTC fetch day, in one job.
-    Earlier files are never removed, so landing a day twice keeps both copies."""
-    land_raw(videos.withColumn("fetch_day", utc_day("fetched_at")), raw_dir, partition_by=["fetch_day"])
+    Earlier files are never removed, so landing a day twice keeps both copies.
+
+    Records are range-partitioned on the day first: each task then holds a few adjacent
+    days (or a slice of one large day), so a backfill over a year writes a handful of
+    files per day folder instead of one per input task and day.
+    """
+    dated = videos.withColumn("fetch_day", utc_day("fetched_at"))
+    land_raw(dated.repartitionByRange("fetch_day"), raw_dir, partition_by=["fetch_day"])
 
 
 def run_land_raw_records(spark: SparkSession, tables_dir: str, raw_dir: str | None = None) -> DataFrame:
