@@ -6,7 +6,7 @@ quantile here instead
 
 1. collapses equal values with a map-side ``count`` (years collapse to a few hundred rows),
 2. range-partitions the distinct ``(group, value)`` pairs, so a hot group is split over many
-   tasks, and pins that layout with a reliable checkpoint,
+   tasks, and pins that layout by writing it once to the shared folder,
 3. adds the per-partition counts of earlier partitions (a frame of at most
    ``partitions + groups`` rows) to a running count inside each partition,
 4. keeps the one pair per group whose running count first reaches ``ceil(q * n)``.
@@ -21,7 +21,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstat.session import shared_root
+from reelstat.session import run_folder
 
 DEFAULT_ACCURACY = 10_000
 
@@ -52,16 +52,19 @@ def lower_quantile(
     Groups compare NULL equal to NULL. Groups without a non-NULL value give no row.
     """
     spark = df.sparkSession
-    shared_root(spark)
     groups = list(group_cols)
     values = df.where(F.col(value_col).isNotNull())
     counts = values.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_c"))
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    # Written once to the shared folder: the partition ids are then fixed for both uses
+    # below, and the lineage is cut, so a lost executor never re-samples the ranges.
+    ranged_path = run_folder(spark, "exact_quantile")
+    (
         counts.repartitionByRange(nparts, *groups, value_col)
         .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+        .write.parquet(ranged_path)
     )
+    ranged = spark.read.parquet(ranged_path)
 
     part_totals = ranged.groupBy("_part", *groups).agg(F.sum("_c").alias("_pc"))
     by_group = Window.partitionBy(*groups) if groups else Window.partitionBy()
