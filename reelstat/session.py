@@ -1,10 +1,5 @@
 """Session-level helpers: where jobs keep their intermediate and output folders,
-and how they load the landed tables.
-
-Jobs never pick a machine-local folder on their own. Shared output goes under the
-folder the cluster names in ``spark.checkpoint.dir``; only when that setting is absent
-(a local session, a test) does :func:`shared_root` create a temporary one.
-"""
+and how they load the landed tables."""
 
 from __future__ import annotations
 
@@ -18,13 +13,21 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and job outputs."""
-    root = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None) or spark.conf.get(_CHECKPOINT_KEY, None)
+    """The folder for checkpoints and job outputs, which every machine must be able to reach.
+
+    That is the one named in ``spark.checkpoint.dir``, else the one given to
+    ``SparkContext.setCheckpointDir``. Without either, a local session gets a temporary folder
+    and a cluster an error, since its machines would each write to their own disk.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="reelstat-")
         spark.conf.set(_CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
