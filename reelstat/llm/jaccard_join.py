@@ -73,11 +73,13 @@ class Forest:
         return np.array([xxhash.xxh3_64_intdigest(r.tobytes(), seed=t) for t, r in enumerate(rows)], np.uint64).view(np.int64)
 
 
-def links_in_block(sets: list[np.ndarray], side: np.ndarray, nodes: np.ndarray, node: int, threshold: float) -> np.ndarray:
+def links_in_block(
+    sets: list[np.ndarray], nodes: np.ndarray, node: int, threshold: float, side: np.ndarray | None = None
+) -> np.ndarray:
     """Which documents of a block are similar: a symmetric boolean matrix.
 
-    Pairs on the same ``side`` (0 or 1) are left out if both sides are present, and so are pairs
-    that already meet in an earlier tree than the one of ``node``.
+    Pairs that already meet in an earlier tree than the one of ``node`` are left out. With a
+    ``side`` (0 or 1) per document, so are pairs on the same side.
     """
     count = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -98,7 +100,7 @@ def links_in_block(sets: list[np.ndarray], side: np.ndarray, nodes: np.ndarray,
     union = sizes[:, None] + sizes[None, :] - common
     similar = common >= threshold * union - 1e-6
     np.fill_diagonal(similar, False)
-    if side.any() and not side.all():
+    if side is not None:
         similar &= side[:, None] != side[None, :]
     tree = int(np.flatnonzero(nodes[0] == node)[0])
     for earlier in nodes[:, :tree].T:
@@ -226,8 +228,9 @@ def similarity_join(
             if len(group) < 2:
                 continue
             ids = group["doc_id"].to_numpy()
-            nodes = np.stack(group["nodes"].to_list())
-            similar = links_in_block([ngram_set(t, n) for t in group["text"]], group["side"].to_numpy(), nodes, group["node"].iloc[0], threshold)
+            node, i, j = group[["node", "i", "j"]].iloc[0]
+            side = group["side"].to_numpy() if i != j else None
+            similar = links_in_block([ngram_set(t, n) for t in group["text"]], np.stack(group["nodes"].to_list()), node, threshold, side)
             links = similar @ group["copies"].to_numpy()
             found = links > 0
             if found.any():
