@@ -157,6 +157,7 @@ def similarity_join(
     trees: int = 24,
     longest_prefix: int = 8,
     block_documents: int = 1000,
+    broadcast_candidates: int = 4_000_000,
     seed: int = 7,
 ) -> DataFrame:
     """One row per document: doc_id, class_id, n_links.
@@ -165,6 +166,9 @@ def similarity_join(
     ``threshold``; ``n_links`` counts a document's links, copies included. Linked documents,
     directly or over others, share a class, named by its smallest id. A document without words
     (NULL, empty or signs only) has no links and its own class. Ids must be distinct integers.
+
+    Up to ``broadcast_candidates`` ids of documents with a candidate are sent to all tasks, so that
+    other documents' texts stay where they are; with more, all texts are shuffled once.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "similarity_join")
@@ -221,6 +225,9 @@ def similarity_join(
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("doc_id", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side"))
     )
+    candidates = spark.read.parquet(f"{folder}/members").select("doc_id").distinct()
+    if candidates.count() <= broadcast_candidates:  # else their texts find them in the join below
+        texts = texts.join(F.broadcast(candidates), "doc_id", "left_semi")
     placed = texts.join(pairs, "doc_id").join(distinct.select("doc_id", "copies", "nodes"), "doc_id")
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

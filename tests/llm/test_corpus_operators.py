@@ -63,7 +63,7 @@ def plain_join(documents, threshold=0.8):
 @pytest.mark.parametrize("block", [1000, 4])
 def test_similarity_join_finds_every_link(spark, documents, block):
     frame = spark.createDataFrame(documents, DOCS).withColumn("links", F.lit("clash")).withColumn("node", F.lit(1))
-    found = jaccard_join.similarity_join(frame, block_documents=block)
+    found = jaccard_join.similarity_join(frame, block_documents=block, broadcast_candidates=block)
     assert {r.doc_id: (r.class_id, r.n_links) for r in found.collect()} == plain_join(documents)
     kept = jaccard_join.one_of_each_class(frame, found)
     assert kept.columns == frame.columns and kept.count() == len({c for c, _ in plain_join(documents).values()})
