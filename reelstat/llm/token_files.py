@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +50,7 @@ class WordEncoder:
         words = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.codes) > self.cache_words:
             self._forget()
-        new = [w for w in dict.fromkeys(w for ws in words for w in ws) if w not in self.codes]
+        new = list(set().union(*words).difference(self.codes))
         if new:
             got = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             counts = np.bincount(np.array(got.word_ids, np.int64), minlength=len(new))
@@ -59,7 +60,7 @@ class WordEncoder:
             self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
         for ws in words:
             ws.append(" ")  # stands for the end id
-        code = np.fromiter((c for ws in words for c in map(self.codes.__getitem__, ws)), np.int64)
+        code = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(words)), np.int64)
         counts = self.counts[code]
         at = np.repeat(self.starts[code] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         lengths = np.add.reduceat(counts, np.cumsum([0] + [len(ws) for ws in words[:-1]]))
@@ -147,11 +148,12 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: Iterable[int] | No
     filter."""
     files = spark.read.schema(FILE_SCHEMA).orc(path)
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("_in_part"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    # one row per file, so small enough for one task and to broadcast
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("_in_part").over(before), F.lit(0)).alias("_before"))
     if doc_ids is not None:
         files = files.where(F.col("doc_id").isin(list(doc_ids)))
-    return files.join(parts, "part").select("doc_id", (F.col("_before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    return files.join(F.broadcast(parts), "part").select("doc_id", (F.col("_before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
 def ids_crc32(ids: Column) -> Column:
