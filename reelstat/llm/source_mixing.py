@@ -37,11 +37,10 @@ def text_form(text: Column) -> Column:
 
 
 def tempered_targets(cells: DataFrame, margin: str, power: float, *, tokens_col: str = "tokens") -> DataFrame:
-    """Target shares (``margin``, share) in proportion to each category's tokens to the ``power``:
+    """Targets for :func:`rake` (``margin``, share) in proportion to each category's tokens to the ``power``:
     1 keeps the mix, smaller values lift small categories."""
     sizes = cells.groupBy(margin).agg(F.sum(tokens_col).alias("_tokens")).where("_tokens > 0")
-    raised = sizes.select(margin, F.pow("_tokens", F.lit(power)).alias("_raised"))
-    return raised.crossJoin(raised.agg(F.sum("_raised").alias("_all"))).select(margin, (F.col("_raised") / F.col("_all")).alias("share"))
+    return sizes.select(margin, F.pow("_tokens", F.lit(power)).alias("share"))
 
 
 def rake(

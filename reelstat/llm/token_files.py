@@ -24,11 +24,14 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     This equals encoding the whole text for every tokenizer that drops white space before it
-    splits (word-end vocabularies do); for others :meth:`applies_to` is false and texts are
-    encoded whole. At most ``cache_words`` words are remembered, then it starts afresh.
+    splits and parts words from closing marks (word-end vocabularies do); for others
+    :meth:`applies_to` is false and texts are encoded whole. At most ``cache_words`` words are
+    remembered, then it starts afresh.
     """
 
-    def __init__(self, tokenizer, end_id: int, cache_words: int = 500_000):
+    MARKS = (",", ".")
+
+    def __init__(self, tokenizer, end_id: int, cache_words: int = 1_200_000):
         self.tokenizer, self.end_id, self.cache_words = tokenizer, end_id, cache_words
         self._forget()
 
@@ -41,30 +44,43 @@ class WordEncoder:
     def applies_to(tokenizer) -> bool:
         ids = lambda s: tokenizer.encode(s, add_special_tokens=False).ids
         words = ["a", "The", "rain,", "in", "x1", "(été)", "don't", "--", "中文"]
-        return ids("") == [] and all(
-            ids(f"{gap}{a}{gap}{b}{gap}") == ids(a) + ids(b) for a in words for b in words for gap in (" ", "\n", " \n ")
-        )
+        apart = all(ids(f"{gap}{a}{gap}{b}{gap}") == ids(a) + ids(b) for a in words for b in words for gap in (" ", "\n", " \n "))
+        marked = [w for w in [*words, "it's", "x.y", "A", "Ünï"] if w[-1].isalpha()]
+        return ids("") == [] and apart and all(ids(w + m) == ids(w) + ids(m) for w in marked for m in WordEncoder.MARKS)
+
+    def _ids(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = self.counts[code]
+        at = np.repeat(self.starts[code] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return self.flat[at], counts
+
+    def _remember(self, words: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
+        self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words))))
+        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(counts) - counts])
+        self.counts = np.concatenate([self.counts, counts])
+        self.flat = np.concatenate([self.flat, ids])
+
+    def _learn(self, new: set[str]) -> None:
+        """Remember new words; one that ends in a mark is put together from word and mark."""
+        marked = [w for w in new if w[-1:] in self.MARKS and w[-2:-1].isalpha()]
+        plain = list(new.difference(marked).union(self.MARKS, (w[:-1] for w in marked)).difference(self.codes))
+        if plain:
+            got = self.tokenizer.encode(plain, is_pretokenized=True, add_special_tokens=False)
+            self._remember(plain, np.array(got.ids, np.int32), np.bincount(np.array(got.word_ids, np.int64), minlength=len(plain)))
+        if marked:
+            ids, counts = self._ids(np.array([self.codes[part] for w in marked for part in (w[:-1], w[-1])]))
+            self._remember(marked, ids, counts[::2] + counts[1::2])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, each text closed by the end id, and their numbers."""
         words = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.codes) > self.cache_words:
             self._forget()
-        new = list(set().union(*words).difference(self.codes))
-        if new:
-            got = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(got.word_ids, np.int64), minlength=len(new))
-            self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(counts) - counts])
-            self.counts = np.concatenate([self.counts, counts])
-            self.flat = np.concatenate([self.flat, np.array(got.ids, np.int32)])
-            self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
+        self._learn(set().union(*words).difference(self.codes))
         for ws in words:
             ws.append(" ")  # stands for the end id
-        code = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(words)), np.int64)
-        counts = self.counts[code]
-        at = np.repeat(self.starts[code] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        ids, counts = self._ids(np.fromiter(map(self.codes.__getitem__, chain.from_iterable(words)), np.int64))
         lengths = np.add.reduceat(counts, np.cumsum([0] + [len(ws) for ws in words[:-1]]))
-        return self.flat[at], lengths
+        return ids, lengths
 
 
 def _encode_whole(tokenizer, end_id: int, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
