@@ -19,13 +19,14 @@ from reelstat.functions.text import (
     default_if_missing,
     format_wall_clock,
     is_json_object,
+    json_objects,
     parse_json,
     utc_instant,
 )
-from reelstat.functions.timeparts import utc_day, utc_hour, utc_text
+from reelstat.functions.timeparts import utc_day, utc_hour, utc_stamp
 
 __all__ = [
     "decimal_or_null", "engagement_rate", "first_number", "to_count", "to_long_count", "to_year",
     "unit_price", "whole_number_text", "decode_utf8", "default_if_missing", "format_wall_clock",
-    "is_json_object", "parse_json", "utc_instant", "utc_day", "utc_hour", "utc_text",
+    "is_json_object", "json_objects", "parse_json", "utc_instant", "utc_day", "utc_hour", "utc_stamp",
 ]

@@ -19,16 +19,29 @@ def decode_utf8(col) -> Column:
     return F.make_valid_utf8(_col(col).cast("string"))
 
 
-def is_json_object(col) -> Column:
-    """True when the text is one JSON object; false for NULL, empty, truncated text,
-    arrays and scalars."""
-    return F.coalesce(F.json_object_keys(_col(col)).isNotNull(), F.lit(False))
+def json_objects(col, schema: T.StructType) -> Column:
+    """The text's JSON object as an array of one struct; an empty array for NULL, empty or
+    truncated text, arrays, scalars, and an object with anything after it.
+
+    Unknown members are ignored, and numbers read into text fields keep their digits. The parser
+    stops after the first value, so the text is parsed as the only element of an array. The
+    parsed value is referred to once, which keeps the optimizer from parsing it again.
+    """
+    text = F.concat(F.lit("["), _col(col), F.lit("]"))
+    parsed = F.from_json(text, T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    whole = F.flatten(F.filter(F.array(parsed), lambda values: F.size(values) == 1))
+    return F.filter(whole, lambda value: value.isNotNull())
 
 
 def parse_json(col, schema: T.StructType) -> Column:
-    """Permissive parse against a declared schema: unknown members are ignored, JSON
-    numbers read into text fields keep their digits, and malformed text gives NULL fields."""
-    return F.from_json(_col(col), schema)
+    """The text's JSON object as a struct, NULL if it isn't exactly one; see
+    :func:`json_objects`."""
+    return F.try_element_at(json_objects(col, schema), F.lit(1))
+
+
+def is_json_object(col) -> Column:
+    """True when the text is one JSON object and nothing else."""
+    return F.size(json_objects(F.coalesce(_col(col), F.lit("")), T.StructType([T.StructField("_", T.StringType())]))) == 1
 
 
 def default_if_missing(col, default) -> Column:

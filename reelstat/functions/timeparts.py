@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelstat.functions.text import _col
@@ -23,8 +23,9 @@ def utc_hour(col) -> Column:
     return F.timestamp_seconds(F.floor(seconds / F.lit(_SECONDS_PER_HOUR)) * F.lit(_SECONDS_PER_HOUR))
 
 
-def utc_text(col, pattern: str) -> Column:
-    """Format an instant with a datetime pattern as UTC wall-clock text."""
-    session = SparkSession.getActiveSession()
-    zone = session.conf.get("spark.sql.session.timeZone") if session is not None else "UTC"
-    return F.date_format(F.to_utc_timestamp(_col(col), zone), pattern)
+def utc_stamp(col) -> Column:
+    """An instant as UTC text ``yyyyMMdd_HHmmss``."""
+    second = F.pmod(F.unix_seconds(_col(col)), F.lit(86_400))
+    clock = [F.floor(second / 3600), F.floor(second % 3600 / 60), second % 60]
+    parts = [F.lpad(part.cast("string"), 2, "0") for part in clock]
+    return F.concat(F.replace(utc_day(col).cast("string"), F.lit("-"), F.lit("")), F.lit("_"), *parts)

@@ -16,7 +16,6 @@ from reelstat import schemas
 from reelstat.functions import (
     default_if_missing,
     format_wall_clock,
-    is_json_object,
     parse_json,
     to_long_count,
 )
@@ -24,7 +23,7 @@ from reelstat.functions import (
 
 def parsed_body(df: DataFrame, col: str, schema) -> DataFrame:
     """Add ``_body``: the parsed response, NULL when the text is not one JSON object."""
-    return df.withColumn("_body", F.when(is_json_object(col), parse_json(col, schema)))
+    return df.withColumn("_body", parse_json(col, schema))
 
 
 def split_json_array(df: DataFrame, col: str = "body", member: str = "items", keep: Iterable[str] = ()) -> DataFrame:

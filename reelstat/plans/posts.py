@@ -26,11 +26,11 @@ def flat_posts(pages: DataFrame) -> DataFrame:
 
 
 def run_post_collect(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Flatten the pages and export each fetch's posts as one pretty-printed JSON snapshot
+    """Flatten the pages and export each page's posts as one pretty-printed JSON snapshot
     named after the fetch time; pages without posts write nothing."""
     folder = folder or run_folder(spark, "post_collect")
     posts = flat_posts(read_table(spark, tables_dir, "post_pages"))
-    export_snapshots(posts, f"{folder}/snapshots", SNAPSHOT_PREFIX, "fetched_at", POST_COLUMNS)
+    export_snapshots(posts, f"{folder}/snapshots", SNAPSHOT_PREFIX, "fetched_at", "page_id", POST_COLUMNS)
     return posts.select("page_id", *POST_COLUMNS)
 
 
@@ -82,5 +82,5 @@ def run_post_documents_scan(spark: SparkSession, tables_dir: str, folder: str |
     into flat posts (without the page id)."""
     folder = folder or run_folder(spark, "post_documents_scan")
     posts = flat_posts(read_table(spark, tables_dir, "post_pages"))
-    export_snapshots(posts, f"{folder}/snapshots", SNAPSHOT_PREFIX, "fetched_at", POST_COLUMNS)
+    export_snapshots(posts, f"{folder}/snapshots", SNAPSHOT_PREFIX, "fetched_at", "page_id", POST_COLUMNS)
     return read_post_snapshots(spark, f"{folder}/snapshots")

@@ -211,7 +211,8 @@ def video_stats_quality_report(videos: DataFrame) -> DataFrame:
                 F.sum(F.when(F.col(c).isNotNull() & digits.isNull(), w).otherwise(0)).alias(f"{c}__notcount")
             )
             aggs.append(
-                F.sum(F.when(digits.try_cast("decimal(38,0)") > F.lit(2147483647), w).otherwise(0)).alias(f"{c}__over")
+                F.sum(F.when(digits.rlike(r"^\+?0*[1-9][0-9]{10}") | (digits.try_cast("decimal(38,0)") > 2147483647), w).otherwise(0))
+                .alias(f"{c}__over")
             )
     totals = distinct.agg(*aggs)
     rows = []

@@ -36,6 +36,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/reelstat/{job}/{uuid.uuid4().hex}"
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``file``, ``folder``, or None if there is nothing at ``path``."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(hadoop_path):
+        return None
+    return "folder" if files.getFileStatus(hadoop_path).isDirectory() else "file"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 

@@ -14,11 +14,11 @@ from reelstat.sources.lake import (
     sink_parquet,
     write_csv,
 )
-from reelstat.sources.topics import message_frame, publish_records, read_topic, write_topic
+from reelstat.sources.topics import message_frame, publish_records, read_landed_topic, read_topic, write_topic
 from reelstat.sources.warehouse import JdbcWarehouse, LakeWarehouse
 
 __all__ = [
     "AVRO_FORMAT", "convert_records", "export_snapshots", "land_raw", "preview", "read_avro", "scan_csv",
     "scan_json", "scan_json_documents", "scan_parquet", "sink_parquet", "write_csv", "message_frame",
-    "publish_records", "read_topic", "write_topic", "JdbcWarehouse", "LakeWarehouse",
+    "publish_records", "read_landed_topic", "read_topic", "write_topic", "JdbcWarehouse", "LakeWarehouse",
 ]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstat.functions.timeparts import utc_text
+from reelstat.functions.timeparts import utc_stamp
 
 # Spark's Avro data source, addressed by class name so it loads without a short-name alias.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -108,23 +108,24 @@ def export_snapshots(
     root: str,
     prefix: str,
     time_col: str,
+    page_col: str,
     record_cols: list[str],
 ) -> None:
-    """Write one pretty-printed JSON array per snapshot, in a folder named
-    ``snapshot=<prefix>_<yyyyMMdd_HHmmss>`` after ``time_col`` (UTC). NULL members are
-    written as JSON null. Snapshots without records write nothing.
+    """Write one file per page: a pretty-printed JSON array, in a folder named
+    ``snapshot=<prefix>_<yyyyMMdd_HHmmss>`` after ``time_col`` (UTC), which pages fetched in the
+    same second share. NULL members are written as JSON null. Pages without records write nothing.
 
-    Each snapshot is one fetch's page of records, a group bounded by the API's page size,
+    A page of records is a group bounded by the API's page size,
     so building its array in one task is safe.
     """
-    stamp = utc_text(F.col(time_col), "yyyyMMdd_HHmmss")
-    named = df.withColumn("snapshot", F.concat(F.lit(f"{prefix}_"), stamp))
-    docs = named.groupBy("snapshot").agg(
+    named = df.withColumn("snapshot", F.concat(F.lit(f"{prefix}_"), utc_stamp(time_col)))
+    docs = named.groupBy("snapshot", page_col).agg(
         F.to_json(
             F.collect_list(F.struct(*record_cols)), {"pretty": "true", "ignoreNullFields": "false"}
         ).alias("value")
     )
-    docs.repartition("snapshot").write.mode("append").partitionBy("snapshot").text(root)
+    pages = docs.select("snapshot", "value").repartition("snapshot")
+    pages.write.mode("append").option("maxRecordsPerFile", 1).partitionBy("snapshot").text(root)
 
 
 def preview(df: DataFrame, n: int = 20) -> DataFrame:

@@ -8,12 +8,14 @@ batch or as a stream.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat import schemas
+from reelstat.session import path_kind
 
 
 def read_topic(
@@ -56,6 +58,20 @@ def read_topic(
     return frame.where(F.col("topic").isin(list(topics)))
 
 
+def read_landed_topic(spark: SparkSession, topics: Sequence[str], table: str, **options) -> DataFrame:
+    """:func:`read_topic` from one landed table, stored as a file or as a folder of part files.
+
+    A stream can only watch folders, so a single file is found by its name in the folder above.
+    """
+    kind = path_kind(spark, table)
+    if kind is None:
+        raise FileNotFoundError(f"no message table at {table}")
+    if kind == "folder":
+        return read_topic(spark, topics, landed_dir=table, **options)
+    folder, name = os.path.split(table)
+    return read_topic(spark, topics, landed_dir=folder, landed_glob=name, **options)
+
+
 def message_frame(df: DataFrame, key_col: str, value_cols: Iterable[str]) -> DataFrame:
     """Serialise each row as one JSON message: ``key`` is the UTF-8 bytes of ``key_col``
     (NULL stays NULL) and ``value`` one JSON object of the non-NULL ``value_cols``."""

@@ -20,7 +20,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 BATCH_COL = "batch_id"
 VERSION_COL = "version"
@@ -51,12 +50,9 @@ class LakeWarehouse:
         df.write.mode("overwrite").parquet(self.path(table))
 
     def read(self, spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
-        try:
-            df = spark.read.parquet(self.path(table))
-        except AnalysisException:
-            if schema is None:
-                raise
+        if schema is not None and not _fs_children(spark, self.path(table)):
             return spark.createDataFrame([], schema)
+        df = spark.read.parquet(self.path(table))
         return df.drop(BATCH_COL) if schema is None else df.select(*schema.fieldNames())
 
     # -- idempotent appends ------------------------------------------------------------
@@ -67,17 +63,17 @@ class LakeWarehouse:
 
     def batches_before(self, spark: SparkSession, table: str, batch_id: int, schema: T.StructType) -> DataFrame:
         """Rows appended by batches earlier than ``batch_id``."""
-        try:
-            df = spark.read.parquet(self.path(table))
-        except AnalysisException:
+        if not _fs_children(spark, self.path(table)):
             return spark.createDataFrame([], schema)
+        df = spark.read.parquet(self.path(table))
         return df.where(F.col(BATCH_COL) < F.lit(batch_id)).select(*schema.fieldNames())
 
     # -- versioned merges --------------------------------------------------------------
     def _versions(self, spark: SparkSession, table: str) -> list[int]:
         prefix = f"{VERSION_COL}="
-        names = _fs_children(spark, self.path(table))
-        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+        names = [n for n in _fs_children(spark, self.path(table)) if n.startswith(prefix)]
+        complete = [n for n in names if "_SUCCESS" in _fs_children(spark, f"{self.path(table)}/{n}")]
+        return sorted(int(n[len(prefix):]) for n in complete)
 
     def read_version(self, spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """The latest complete version (or the latest one older than ``before``)."""
@@ -113,18 +109,6 @@ class LakeWarehouse:
         )
         self.write_version(merged, table, batch_id)
 
-    def replace_keys(self, batch: DataFrame, table: str, batch_id: int, keys: Iterable[str]) -> None:
-        """Upsert: rows of the batch replace the table's rows with the same key (NULL keys
-        compare equal)."""
-        keys = list(keys)
-        previous = self.read_version(batch.sparkSession, table, batch.schema, before=batch_id)
-        cond = None
-        for k in keys:
-            c = previous[k].eqNullSafe(batch[k])
-            cond = c if cond is None else cond & c
-        kept = previous.join(batch, cond, "left_anti")
-        self.write_version(kept.unionByName(batch), table, batch_id)
-
     def read_merged(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
         return self.read_version(spark, table, schema)
 
