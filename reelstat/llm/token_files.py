@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -75,10 +75,16 @@ class WordEncoder:
         words = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.codes) > self.cache_words:
             self._forget()
-        self._learn(set().union(*words).difference(self.codes))
         for ws in words:
             ws.append(" ")  # stands for the end id
-        ids, counts = self._ids(np.fromiter(map(self.codes.__getitem__, chain.from_iterable(words)), np.int64))
+        all_words = list(chain.from_iterable(words))
+        code = np.fromiter(map(self.codes.get, all_words, repeat(-1)), np.int64, len(all_words))
+        unknown = np.flatnonzero(code < 0)
+        if len(unknown):
+            new = [all_words[i] for i in unknown.tolist()]
+            self._learn(set(new))
+            code[unknown] = [self.codes[w] for w in new]
+        ids, counts = self._ids(code)
         lengths = np.add.reduceat(counts, np.cumsum([0] + [len(ws) for ws in words[:-1]]))
         return ids, lengths
 
