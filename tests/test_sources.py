@@ -55,17 +55,18 @@ def test_csv_round_trip_keeps_text(spark, scratch_dir):
         assert got.apartment_total_area == "1 200 m²" and got.price_in_usd == row.price_in_usd
 
 
-def test_snapshots_are_pretty_arrays_one_per_fetch(spark, scratch_dir):
+def test_snapshots_are_pretty_arrays_one_file_per_page(spark, scratch_dir):
     t0 = dt.datetime(2024, 5, 1, 12, 0, 0)
     rows = [(1, t0, "2024-05-01 11:00:00", ODD_TEXT[i], i, None) for i in range(5)]
-    rows += [(2, t0 + dt.timedelta(seconds=5), None, "x", None, 3)]
+    rows += [(2, t0 + dt.timedelta(seconds=5), None, "x", None, 3), (3, t0, None, "same second", 1, 1)]
     df = spark.createDataFrame(rows, "page_id long, fetched_at timestamp, created_at string, text string, likes long, retweets long")
     root = os.path.join(scratch_dir, "snap")
-    export_snapshots(df, root, "posts", "fetched_at", ["created_at", "text", "likes", "retweets"])
+    export_snapshots(df, root, "posts", "fetched_at", "page_id", ["created_at", "text", "likes", "retweets"])
     folders = sorted(f for f in os.listdir(root) if f.startswith("snapshot="))
     assert folders == ["snapshot=posts_20240501_120000", "snapshot=posts_20240501_120005"]
     files = [f for f in os.listdir(os.path.join(root, folders[0])) if f.endswith(".txt")]
+    assert len(files) == 2
     text = open(os.path.join(root, folders[0], files[0]), encoding="utf-8").read()
-    assert text.lstrip().startswith("[") and text.count("\n") > 5
+    assert text.lstrip().startswith("[") and text.count("\n") > 3
     back = read_post_snapshots(spark, root)
     assert spark_bag(back) == spark_bag(df.select("created_at", "text", "likes", "retweets"))
