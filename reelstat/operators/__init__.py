@@ -1,23 +1,11 @@
 """``DataFrame -> DataFrame`` building blocks shared by batch and streaming jobs."""
 
-from reelstat.operators.aggregate import group_mean, group_totals, latest_per_key, ranked_top
-from reelstat.operators.basic import (
-    derive_columns,
-    drop_incomplete,
-    fill_nulls,
-    filter_above,
-    flatten_struct,
-    keep_columns,
-    keyword_select,
-    rename_columns,
-    require_non_null,
-)
-from reelstat.operators.lookup import bounded_broadcast, details_for_hits, label_codes
-from reelstat.operators.quantiles import approx_quantiles, impute_with_lower_median, lower_quantile
+from reelstat.operators.aggregate import latest_per_key, ranked_top
+from reelstat.operators.basic import drop_incomplete, filter_above, keep_columns, keyword_select, require_non_null
+from reelstat.operators.lookup import bounded_broadcast, label_codes
+from reelstat.operators.quantiles import approx_quantiles, lower_quantile
 
 __all__ = [
-    "group_mean", "group_totals", "latest_per_key", "ranked_top", "derive_columns", "drop_incomplete",
-    "fill_nulls", "filter_above", "flatten_struct", "keep_columns", "keyword_select", "rename_columns",
-    "require_non_null", "bounded_broadcast", "details_for_hits", "label_codes", "approx_quantiles",
-    "impute_with_lower_median", "lower_quantile",
+    "latest_per_key", "ranked_top", "drop_incomplete", "filter_above", "keep_columns", "keyword_select",
+    "require_non_null", "bounded_broadcast", "label_codes", "approx_quantiles", "lower_quantile",
 ]

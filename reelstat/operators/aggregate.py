@@ -6,28 +6,10 @@ key holding a third of all rows costs no more than a small one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def group_totals(
-    df: DataFrame,
-    keys: Iterable[str],
-    sums: Mapping[str, Column] = {},
-    avgs: Mapping[str, Column] = {},
-) -> DataFrame:
-    """Per group, named sums and means of the given expressions (NULL inputs skipped)."""
-    aggs = [F.sum(e).alias(name) for name, e in sums.items()] + [F.avg(e).alias(name) for name, e in avgs.items()]
-    return df.groupBy(*keys).agg(*aggs)
-
-
-def group_mean(df: DataFrame, keys: Iterable[str], col: str, alias: str) -> DataFrame:
-    """Per group, the unweighted mean of ``col``."""
-    return df.groupBy(*keys).agg(F.avg(col).alias(alias))
-
-
 def latest_per_key(df: DataFrame, key: str | list[str], order: list[str], keep: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple, with ``keep`` columns copied.
 

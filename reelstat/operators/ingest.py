@@ -11,6 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelstat import schemas
 from reelstat.functions import (
@@ -29,12 +30,7 @@ def parsed_body(df: DataFrame, col: str, schema) -> DataFrame:
 def split_json_array(df: DataFrame, col: str = "body", member: str = "items", keep: Iterable[str] = ()) -> DataFrame:
     """One row per element of the ``member`` array, with its 0-based ``pos`` and the element
     as JSON text (``item``). Bodies without the array, or with an empty one, give no rows."""
-    schema = schemas.RAW_ITEMS_BODY if member == "items" else None
-    if schema is None:
-        from pyspark.sql import types as T
-
-        schema = T.StructType([T.StructField(member, T.ArrayType(T.StringType()))])
-    parsed = parsed_body(df, col, schema)
+    parsed = parsed_body(df, col, T.StructType([T.StructField(member, T.ArrayType(T.StringType()))]))
     return parsed.select(*keep, F.posexplode(F.col(f"_body.{member}")).alias("pos", "item"))
 
 
@@ -89,9 +85,10 @@ def normalize_trending(df: DataFrame, col: str = "body", keep: Iterable[str] = (
 
 
 def post_elements(df: DataFrame, col: str = "body", keep: Iterable[str] = ()) -> DataFrame:
-    """One row per element of a post page's ``data`` array, as a struct ``_post``."""
+    """One row per element of a post page's ``data`` array, as a struct ``_post``,
+    with its position ``_pos``."""
     parsed = parsed_body(df, col, schemas.POSTS_BODY)
-    return parsed.select(*keep, F.explode(F.col("_body.data")).alias("_post"))
+    return parsed.select(*keep, F.posexplode(F.col("_body.data")).alias("_pos", "_post"))
 
 
 def normalize_posts(df: DataFrame, col: str = "body", keep: Iterable[str] = ()) -> DataFrame:

@@ -93,24 +93,6 @@ def global_lower_quantile(df: DataFrame, value_col: str, q: float, value_type: s
     return hit.unionByName(empty).agg(F.max("value").alias("value"), F.max("n").alias("n"))
 
 
-def impute_with_lower_median(df: DataFrame, col: str, flag_col: str | None = None) -> DataFrame:
-    """Fill NULL in ``col`` with the lower median of its non-NULL values, keeping the type.
-
-    The median is one scalar, computed once and inlined as a literal. If every value is
-    NULL the column stays NULL.
-    """
-    row = lower_quantile(df, col, 0.5).first()
-    median = None if row is None else row["value"]
-    dtype = dict(df.dtypes)[col]
-    filled = F.coalesce(F.col(col), F.lit(median).cast(dtype))
-    out = df.withColumn(col, filled)
-    if flag_col:
-        out = df.withColumns(
-            {col: filled, flag_col: F.col(col).isNull() & F.lit(median is not None)}
-        )
-    return out
-
-
 def approx_quantiles(
     df: DataFrame,
     value_col: str,

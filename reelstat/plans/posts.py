@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat import schemas
+from reelstat.functions import format_wall_clock
 from reelstat.operators import keyword_select, ranked_top
 from reelstat.operators.ingest import normalize_posts, post_elements
 from reelstat.session import read_table, run_folder
-from reelstat.sources import export_snapshots, scan_json_documents
+from reelstat.sources import LakeWarehouse, export_snapshots, scan_json_documents
 
 POST_COLUMNS = ["created_at", "text", "likes", "retweets"]
 SNAPSHOT_PREFIX = "posts"
@@ -84,3 +85,29 @@ def run_post_documents_scan(spark: SparkSession, tables_dir: str, folder: str |
     posts = flat_posts(read_table(spark, tables_dir, "post_pages"))
     export_snapshots(posts, f"{folder}/snapshots", SNAPSHOT_PREFIX, "fetched_at", "page_id", POST_COLUMNS)
     return read_post_snapshots(spark, f"{folder}/snapshots")
+
+
+def latest_posts(pages: DataFrame) -> DataFrame:
+    """One row per post id, as on the last page that holds it (by fetch time, page id and position
+    on the page), with the first and last time it was seen and the number of its pages."""
+    metrics = F.col("_post.public_metrics")
+    found = post_elements(pages, "body", keep=["page_id", "fetched_at"]).select(
+        F.col("_post.id").alias("post_id"),
+        "fetched_at", "page_id", "_pos",
+        format_wall_clock(F.col("_post.created_at")).alias("created_at"),
+        F.col("_post.text").alias("text"),
+        metrics["like_count"].alias("likes"),
+        metrics["retweet_count"].alias("retweets"),
+    ).where("post_id IS NOT NULL")
+    last = F.max(F.struct("fetched_at", "page_id", "_pos", *POST_COLUMNS)).alias("last")
+    per_page = found.groupBy("post_id", "page_id").agg(last)
+    return per_page.groupBy("post_id").agg(
+        F.max("last").alias("last"), F.min("last.fetched_at").alias("first_seen"), F.count("*").alias("pages")
+    ).select("post_id", *[f"last.{c}" for c in ("created_at", "text", "likes", "retweets")], "first_seen", F.col("last.fetched_at").alias("last_seen"), "pages")
+
+
+def run_post_warehouse_load(spark: SparkSession, tables_dir: str, warehouse=None) -> DataFrame:
+    """Latest posts loaded into warehouse table ``posts`` (replaced)."""
+    warehouse = warehouse or LakeWarehouse(f"{run_folder(spark, 'post_warehouse_load')}/warehouse")
+    warehouse.overwrite(latest_posts(read_table(spark, tables_dir, "post_pages")), "posts")
+    return warehouse.read(spark, "posts")

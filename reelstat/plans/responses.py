@@ -81,9 +81,9 @@ def run_search_video_collect(spark: SparkSession, tables_dir: str, folder: str |
     folder = folder or run_folder(spark, "search_video_collect")
     records = search_video_records(read_table(spark, tables_dir, "api_responses"))
     land_raw(records, f"{folder}/raw/search_videos")
-    write_topic(publish_records(records, "video_id", RECORD_COLUMNS, schemas.SEARCH_TOPIC), landed_dir=f"{folder}/topics")
-    landed_schema = "fetch_id bigint, " + ", ".join(f"{c} string" for c in RECORD_COLUMNS)
-    return scan_json(spark, f"{folder}/raw/search_videos", landed_schema)
+    landed = scan_json(spark, f"{folder}/raw/search_videos", "fetch_id bigint, " + ", ".join(f"{c} string" for c in RECORD_COLUMNS))
+    write_topic(publish_records(landed, "video_id", RECORD_COLUMNS, schemas.SEARCH_TOPIC), landed_dir=f"{folder}/topics")
+    return landed
 
 
 def chart_records(responses: DataFrame) -> DataFrame:
@@ -97,12 +97,13 @@ def run_trending_chart_collect(spark: SparkSession, tables_dir: str, folder: str
     folder = folder or run_folder(spark, "trending_chart_collect")
     records = chart_records(read_table(spark, tables_dir, "api_responses"))
     land_raw(records, f"{folder}/raw/chart")
-    write_topic(publish_records(records, "video_id", CHART_COLUMNS, schemas.CHART_TOPIC), landed_dir=f"{folder}/topics")
     landed_schema = (
         "response_id bigint, region string, video_id string, title string, category string, "
         "views bigint, likes bigint, comments bigint, published_date string"
     )
-    return scan_json(spark, f"{folder}/raw/chart", landed_schema)
+    landed = scan_json(spark, f"{folder}/raw/chart", landed_schema)
+    write_topic(publish_records(landed, "video_id", CHART_COLUMNS, schemas.CHART_TOPIC), landed_dir=f"{folder}/topics")
+    return landed
 
 
 def _response_summary(responses: DataFrame, group: str, id_path: str, items_schema) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelstat import schemas
 from reelstat.functions import engagement_rate, utc_day
 from reelstat.operators import drop_incomplete, keep_columns, label_codes, ranked_top, require_non_null
+from reelstat.operators.ordering import prior_max
 from reelstat.session import read_table, run_folder
 from reelstat.sources import LakeWarehouse, convert_records, scan_parquet, sink_parquet
 
@@ -176,6 +177,38 @@ WHERE t.video_id IS NOT NULL AND t.title IS NOT NULL AND t.category IS NOT NULL
 """
 
 
+def chart_records_with_author(chart: DataFrame, searched: DataFrame) -> DataFrame:
+    """Every chart record with the channel that published the video, as search records knew it
+    when the chart was fetched: ``author`` from the latest search record up to then that names
+    one (the greatest of several at that time), and ``author_seen_at``. Both are NULL without.
+
+    The two sides are merged into one stream of events per video and scanned in blocks of a day,
+    so a video with a third of all records is never sorted in one task.
+    """
+    seen = searched.where("video_id IS NOT NULL AND author IS NOT NULL").groupBy("video_id", "fetched_at").agg(F.max("author").alias("author"))
+    micros = F.unix_micros("fetched_at")
+    # doubled, so that a search record comes before a chart record of the same instant
+    known = seen.select("video_id", (micros * 2).alias("_at"), F.struct("fetched_at", "author").alias("_seen"))
+    events = chart.withColumn("_at", micros * 2 + 1).unionByName(known, allowMissingColumns=True)
+    scanned = prior_max(events, ["video_id"], "_at", "_seen", "_last", block_size=2 * 86_400_000_000)
+    return scanned.where("_seen IS NULL").select(
+        *chart.columns, F.col("_last.author").alias("author"), F.col("_last.fetched_at").alias("author_seen_at")
+    )
+
+
+def run_chart_records_with_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chart_records_with_author(read_table(spark, tables_dir, "trending_stats"), read_table(spark, tables_dir, "video_stats"))
+
+
+CHART_RECORDS_WITH_AUTHOR_SQL = """
+SELECT t.*, s.author, s.fetched_at AS author_seen_at
+FROM trending_stats AS t ASOF LEFT JOIN (
+    SELECT video_id, fetched_at, MAX(author) AS author FROM video_stats
+    WHERE video_id IS NOT NULL AND author IS NOT NULL GROUP BY video_id, fetched_at
+) AS s ON t.video_id = s.video_id AND t.fetched_at >= s.fetched_at
+"""
+
+
 def convert_chart_records(spark: SparkSession, raw_dir: str, dst: str) -> DataFrame:
     """Convert landed JSON chart records to a typed Parquet dataset in its own folder and
     read it back."""

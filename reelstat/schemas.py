@@ -67,25 +67,9 @@ VIDEO_ITEM = _struct(
 )
 VIDEOS_BODY = _struct(("items", T.ArrayType(VIDEO_ITEM)))
 
-# Items kept as raw JSON text, one string per element.
-RAW_ITEMS_BODY = _struct(("items", T.ArrayType(S)))
-
 # Social post page body.
 POST_ITEM = _struct(
     ("id", S), ("author_id", S), ("created_at", S), ("text", S),
     ("public_metrics", _struct(("retweet_count", L), ("reply_count", L), ("like_count", L), ("quote_count", L))),
 )
 POSTS_BODY = _struct(("data", T.ArrayType(POST_ITEM)))
-
-# Category codes of the video API and their labels, as published by the provider
-# (codes 23 and 34 share "Comedy"). Used when no code table is supplied.
-CATEGORY_LABELS: dict[str, str] = {
-    "1": "Film & Animation", "2": "Autos & Vehicles", "10": "Music", "15": "Pets & Animals",
-    "17": "Sports", "18": "Short Movies", "19": "Travel & Events", "20": "Gaming",
-    "21": "Videoblogging", "22": "People & Blogs", "23": "Comedy", "24": "Entertainment",
-    "25": "News & Politics", "26": "Howto & Style", "27": "Education", "28": "Science & Technology",
-    "29": "Nonprofits & Activism", "30": "Movies", "31": "Anime/Animation", "32": "Action/Adventure",
-    "33": "Classics", "34": "Comedy", "35": "Documentary", "36": "Drama", "37": "Family",
-    "38": "Foreign", "39": "Horror", "40": "Sci-Fi/Fantasy", "41": "Thriller", "42": "Shorts",
-    "43": "Shows", "44": "Trailers",
-}

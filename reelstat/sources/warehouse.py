@@ -8,27 +8,33 @@ Two interchangeable back ends share one interface:
 
 Micro-batch sinks must survive replays: Structured Streaming re-runs the last batch after a
 failure, with the same batch id. ``append_batch`` therefore replaces whatever an earlier
-attempt of the same batch wrote, and the versioned merges rebuild a version from the one
-before it, so a replay rewrites the same result.
+attempt of the same batch wrote, and ``merge`` takes only combinations that a batch changes
+once, however often it is merged. Batches are told apart by the id of their query, which its
+checkpoint keeps, so a query with a new checkpoint adds to a table instead of replacing rows.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+STREAM_COL = "stream_id"
 BATCH_COL = "batch_id"
 VERSION_COL = "version"
 
 
-def _fs_children(spark: SparkSession, path: str) -> list[str]:
+def stream_id(batch: DataFrame) -> str:
+    """The id of the streaming query that runs this micro-batch, ``none`` outside of one."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return []
@@ -36,10 +42,11 @@ def _fs_children(spark: SparkSession, path: str) -> list[str]:
 
 
 class LakeWarehouse:
-    """Warehouse tables as Parquet folders under ``root``."""
+    """Warehouse tables as Parquet folders under ``root``. Every table has one writer at a time."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self._written: dict[str, list[str]] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -50,67 +57,63 @@ class LakeWarehouse:
         df.write.mode("overwrite").parquet(self.path(table))
 
     def read(self, spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
-        if schema is not None and not _fs_children(spark, self.path(table)):
+        """The table's rows. With ``schema``, a table that has no rows yet is empty."""
+        if schema is None:
+            return spark.read.parquet(self.path(table)).drop(STREAM_COL, BATCH_COL)
+        if not _children(spark, self.path(table)):
             return spark.createDataFrame([], schema)
-        df = spark.read.parquet(self.path(table))
-        return df.drop(BATCH_COL) if schema is None else df.select(*schema.fieldNames())
+        return spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
 
     # -- idempotent appends ------------------------------------------------------------
-    def append_batch(self, df: DataFrame, table: str, batch_id: int, query_name: str = "") -> None:
-        """Append one micro-batch; a replay of the same batch id replaces its earlier attempt.
-        Each streaming query appends to a table of its own, so ``query_name`` is not needed."""
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/{BATCH_COL}={batch_id}")
-
-    def batches_before(self, spark: SparkSession, table: str, batch_id: int, schema: T.StructType) -> DataFrame:
-        """Rows appended by batches earlier than ``batch_id``."""
-        if not _fs_children(spark, self.path(table)):
+    def append_batch(self, df: DataFrame, table: str, batch_id: int, partition_by: Iterable[str] = ()) -> None:
+        """Append one micro-batch; a replay of it replaces its earlier attempt."""
+        path = f"{self.path(table)}/{STREAM_COL}={stream_id(df)}/{BATCH_COL}={batch_id}"
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+
+    def other_batches(self, batch: DataFrame, table: str, batch_id: int, schema: T.StructType) -> DataFrame:
+        """Rows that every batch but this one has appended."""
+        spark = batch.sparkSession
+        if not _children(spark, self.path(table)):
             return spark.createDataFrame([], schema)
-        df = spark.read.parquet(self.path(table))
-        return df.where(F.col(BATCH_COL) < F.lit(batch_id)).select(*schema.fieldNames())
+        tags = T.StructType([*schema.fields, T.StructField(STREAM_COL, T.StringType()), T.StructField(BATCH_COL, T.LongType())])
+        rows = spark.read.schema(tags).parquet(self.path(table))
+        return rows.where((F.col(STREAM_COL) != stream_id(batch)) | (F.col(BATCH_COL) != batch_id)).select(*schema.fieldNames())
 
-    # -- versioned merges --------------------------------------------------------------
-    def _versions(self, spark: SparkSession, table: str) -> list[int]:
+    # -- versions ------------------------------------------------------------------------
+    def _versions(self, spark: SparkSession, table: str, complete: bool = True) -> list[int]:
         prefix = f"{VERSION_COL}="
-        names = [n for n in _fs_children(spark, self.path(table)) if n.startswith(prefix)]
-        complete = [n for n in names if "_SUCCESS" in _fs_children(spark, f"{self.path(table)}/{n}")]
-        return sorted(int(n[len(prefix):]) for n in complete)
-
-    def read_version(self, spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """The latest complete version (or the latest one older than ``before``)."""
-        versions = [v for v in self._versions(spark, table) if before is None or v < before]
+        names = [n for n in _children(spark, self.path(table)) if n.startswith(prefix)]
+        if complete:
+            names = [n for n in names if "_SUCCESS" in _children(spark, f"{self.path(table)}/{n}")]
+        return sorted(int(n[len(prefix):]) for n in names)
+
+    def read_version(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+        """The latest complete version; empty before the first."""
+        versions = self._versions(spark, table)
         if not versions:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(f"{self.path(table)}/{VERSION_COL}={versions[-1]}")
 
-    def write_version(self, df: DataFrame, table: str, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/{VERSION_COL}={version}")
-
-    def merge_latest(
-        self,
-        batch: DataFrame,
-        table: str,
-        batch_id: int,
-        keys: Iterable[str],
-        order: list[str],
-    ) -> None:
-        """Upsert: per key keep the row with the greatest ``order`` tuple among the table's
-        previous version and the batch. A late row never replaces a newer one."""
-        keys = list(keys)
-        cols = batch.columns
-        previous = self.read_version(batch.sparkSession, table, batch.schema, before=batch_id)
-        rest = [c for c in cols if c not in keys and c not in order]
-        best = F.max(F.struct(*order, *rest)).alias("_best")
-        merged = (
-            previous.unionByName(batch)
-            .groupBy(*keys)
-            .agg(best)
-            .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + rest])
-            .select(*cols)
-        )
-        self.write_version(merged, table, batch_id)
-
-    def read_merged(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-        return self.read_version(spark, table, schema)
+    def write_version(self, df: DataFrame, table: str) -> None:
+        """Replace the table by a new version, which readers see once it is complete. Of the
+        versions that this object wrote, the last two stay, for readers still at work on one."""
+        spark = df.sparkSession
+        path = f"{self.path(table)}/{VERSION_COL}={max(self._versions(spark, table, complete=False), default=-1) + 1}"
+        df.write.parquet(path)
+        written = self._written.setdefault(table, [])
+        written.append(path)
+        while len(written) > 2:
+            old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+
+    def merge(self, batch: DataFrame, table: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert a micro-batch: the table becomes ``combine`` of its own rows and the batch's.
+
+        ``combine`` keeps the columns and must be unmoved by repeated rows, as the greatest row
+        per key is; then neither replays nor the order of batches change the table.
+        """
+        current = self.read_version(batch.sparkSession, table, batch.schema)
+        self.write_version(combine(current.unionByName(batch)), table)
 
 
 class JdbcWarehouse:
@@ -145,30 +148,28 @@ class JdbcWarehouse:
         df = df.drop(self.TAG_QUERY, self.TAG_BATCH)
         return df if schema is None else df.select(*schema.fieldNames())
 
-    def _execute(self, spark: SparkSession, sql: str, params: list[int]) -> None:
+    def _delete_batch(self, spark: SparkSession, table: str, tags: list[int]) -> None:
+        """Delete the rows of one batch, if the table exists."""
         jvm = spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for k, v in self.properties.items():
             props.setProperty(k, v)
         conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
         try:
-            stmt = conn.prepareStatement(sql)
-            for i, p in enumerate(params, start=1):
-                stmt.setLong(i, p)
+            tables, known = conn.getMetaData().getTables(conn.getCatalog(), None, "%", None), set()
+            while tables.next():
+                known.add(tables.getString("TABLE_NAME").lower())
+            if table.split(".")[-1].strip('"`').lower() not in known:
+                return
+            stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE {self.TAG_QUERY} = ? AND {self.TAG_BATCH} = ?")
+            for i, tag in enumerate(tags, start=1):
+                stmt.setLong(i, tag)
             stmt.executeUpdate()
-        except Exception as err:
-            # The table does not exist before the first append; anything else propagates.
-            if "exist" not in str(err).lower():
-                raise
         finally:
             conn.close()
 
-    def append_batch(self, df: DataFrame, table: str, batch_id: int, query_name: str = "") -> None:
-        tag = zlib.crc32(query_name.encode("utf-8"))
-        self._execute(
-            df.sparkSession,
-            f"DELETE FROM {table} WHERE {self.TAG_QUERY} = ? AND {self.TAG_BATCH} = ?",
-            [tag, batch_id],
-        )
-        tagged = df.withColumns({self.TAG_QUERY: F.lit(tag).cast("bigint"), self.TAG_BATCH: F.lit(batch_id).cast("bigint")})
+    def append_batch(self, df: DataFrame, table: str, batch_id: int) -> None:
+        tags = {self.TAG_QUERY: zlib.crc32(stream_id(df).encode("utf-8")), self.TAG_BATCH: batch_id}
+        self._delete_batch(df.sparkSession, table, list(tags.values()))
+        tagged = df.withColumns({name: F.lit(tag).cast("bigint") for name, tag in tags.items()})
         self._writer(tagged, "append").jdbc(self.url, table, properties=self.properties)

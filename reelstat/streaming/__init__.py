@@ -1,5 +1,5 @@
 """Structured Streaming runners shared by the stream jobs."""
 
-from reelstat.streaming.runner import StreamSettings, start_stream
+from reelstat.streaming.runner import StreamJob, StreamSettings, start_stream
 
-__all__ = ["StreamSettings", "start_stream"]
+__all__ = ["StreamJob", "StreamSettings", "start_stream"]

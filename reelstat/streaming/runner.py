@@ -3,7 +3,7 @@
 Each query keeps its checkpoint in a folder of its own, so restarting one query never
 replays or skips another's offsets. ``available_now`` processes everything that has
 arrived and stops, which suits scheduled catch-up runs and tests; without it the query
-keeps running on the default micro-batch trigger.
+keeps running on the default micro-batch trigger until it is stopped.
 """
 
 from __future__ import annotations
@@ -15,6 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+@dataclass(frozen=True)
+class StreamJob:
+    """A started stream and the table that it fills. ``table()`` reads what is there by now;
+    before the first batch that is a table without rows."""
+
+    query: StreamingQuery
+    table: Callable[[], DataFrame]
+
+
 @dataclass(frozen=True)
 class StreamSettings:
     checkpoint: str
@@ -40,14 +49,14 @@ def start_stream(
     file_format: str | None = None,
     path: str | None = None,
     partition_by: tuple[str, ...] = (),
-    wait: bool = True,
 ) -> StreamingQuery:
     """Start ``sdf`` into either a micro-batch function or a file sink.
 
     ``batch_fn(df, batch_id)`` must be idempotent per batch id: after a failure Spark runs
     the same batch again. A failure inside it fails the query (nothing is swallowed), so
     the batch is not committed and is retried on restart. The file sink is exactly-once
-    through its own metadata log.
+    through its own metadata log. A bounded query has ended when this returns; a continuous
+    one runs on.
     """
     writer = sdf.writeStream.outputMode(output_mode).option("checkpointLocation", settings.checkpoint)
     if settings.query_name:
@@ -59,6 +68,6 @@ def start_stream(
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         query = writer.format(file_format or "parquet").start(path)
-    if wait and settings.available_now:
+    if settings.available_now:
         query.awaitTermination()
     return query

@@ -3,7 +3,9 @@ replay-safe and failure-safe."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,18 +91,63 @@ def test_failed_sink_fails_query_and_restart_completes_once(spark, topic_dir, sc
 
 def test_merge_over_several_batches_equals_batch_merge(spark, topic_dir, scratch_dir):
     wh = LakeWarehouse(os.path.join(scratch_dir, "wh"))
-    settings = StreamSettings(os.path.join(scratch_dir, "ck"))
     rows = messages.timed_engagement_rows(_stream(spark, topic_dir))
-    start_stream(rows, settings, batch_fn=lambda df, b: wh.merge_latest(df, "latest", b, ["video_id"], ["fetched_at", "partition", "offset"]))
+    start_stream(rows, StreamSettings(os.path.join(scratch_dir, "ck")), batch_fn=lambda df, b: wh.merge(df, "latest", messages.latest_stats))
     batch_rows = messages.timed_engagement_rows(_batch(spark, topic_dir))
-    wh2 = LakeWarehouse(os.path.join(scratch_dir, "wh2"))
-    wh2.merge_latest(batch_rows, "latest", 0, ["video_id"], ["fetched_at", "partition", "offset"])
-    assert spark_bag(wh.read_merged(spark, "latest", rows.schema)) == spark_bag(wh2.read_merged(spark, "latest", rows.schema))
-    # replaying the last batch rebuilds the same version
-    last = max(wh._versions(spark, "latest"))
-    before = spark_bag(wh.read_merged(spark, "latest", rows.schema))
-    wh.merge_latest(batch_rows.limit(0), "latest", last, ["video_id"], ["fetched_at", "partition", "offset"])
-    assert len(spark_bag(wh.read_merged(spark, "latest", rows.schema))) <= len(before)
+    expected = spark_bag(messages.latest_stats(batch_rows))
+    assert spark_bag(wh.read_version(spark, "latest", rows.schema)) == expected
+    # merging rows again changes nothing, and old versions are gone
+    wh.merge(batch_rows.where("partition = 0"), "latest", messages.latest_stats)
+    assert spark_bag(wh.read_version(spark, "latest", rows.schema)) == expected
+    assert len(wh._versions(spark, "latest")) == 2
+
+
+def test_readers_ignore_a_version_still_being_written(spark, scratch_dir):
+    wh = LakeWarehouse(os.path.join(scratch_dir, "wh"))
+    one = spark.createDataFrame([("v1", 1)], "video_id string, views int")
+    assert wh.read_version(spark, "t", one.schema).count() == 0
+    wh.write_version(one, "t")
+    os.makedirs(f"{wh.path('t')}/version=1")
+    assert spark_bag(wh.read_version(spark, "t", one.schema)) == [("v1", 1)]
+    wh.write_version(one.union(one), "t")
+    assert wh.read_version(spark, "t", one.schema).count() == 2
+
+
+def test_a_new_checkpoint_adds_to_the_table(spark, topic_dir, scratch_dir):
+    wh = LakeWarehouse(os.path.join(scratch_dir, "wh"))
+    expected = messages.engagement_stream_rows(_batch(spark, topic_dir)).count()
+    for run in (1, 2):
+        rows = messages.engagement_stream_rows(_stream(spark, topic_dir))
+        start_stream(rows, StreamSettings(os.path.join(scratch_dir, f"ck{run}")), batch_fn=lambda df, b: wh.append_batch(df, "t", b))
+        assert wh.read(spark, "t", rows.schema).count() == run * expected
+
+
+def test_a_continuous_stream_takes_in_new_files_until_stopped(spark, topic_dir, scratch_dir):
+    tables = os.path.join(scratch_dir, "tables")
+    landed = f"{tables}/video_messages.parquet"
+    os.makedirs(landed)
+    job = messages.start_video_engagement_stream(spark, tables)
+    try:
+        assert job.table().count() == 0
+        for i in (0, 1):
+            shutil.copy(f"{topic_dir}/messages-{i}.parquet", landed)
+            job.query.processAllAvailable()
+            expected = messages.engagement_stream_rows(messages.landed_topic(spark, tables, streaming=False))
+            assert spark_bag(job.table()) == spark_bag(expected) != []
+        assert job.query.isActive
+    finally:
+        job.query.stop()
+
+
+def test_every_stream_job_starts_on_an_empty_topic(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/video_messages.parquet")
+    spark.read.parquet(f"{SF01}/category_codes.parquet").write.parquet(f"{scratch_dir}/category_codes.parquet")
+    for start in [getattr(messages, name) for name in dir(messages) if name.startswith("start_") and name != "start_stream"]:
+        job = start(spark, scratch_dir)
+        try:
+            assert job.table().count() == 0, start.__name__
+        finally:
+            job.query.stop()
 
 
 def test_running_aggregates_over_several_batches(spark, topic_dir, scratch_dir):
@@ -117,10 +164,25 @@ def test_first_copies_across_batches(spark, topic_dir, scratch_dir):
     rows = messages.engagement_stream_rows(_stream(spark, topic_dir), ["fetched_at", "partition", "offset"])
     start_stream(rows, StreamSettings(os.path.join(scratch_dir, "ck")),
                  batch_fn=messages._append_new_first_copies(wh, "dedup"))
-    got = wh.read(spark, "dedup")
-    assert got.groupBy("video_id", "fetched_at").count().where("count > 1").count() == 0
-    batch = messages.first_copies(messages.engagement_stream_rows(_batch(spark, topic_dir), ["fetched_at", "partition", "offset"]))
-    assert got.count() == batch.count()
+    got = wh.read(spark, "dedup").select(*messages.DEDUP_COLUMNS)
+    kept = messages.engagement_stream_rows(_batch(spark, topic_dir), ["fetched_at", "partition", "offset"])
+    # the files were cut by offset, so the copy that came first isn't always the first by offset
+    place = ("partition", "offset")
+    assert spark_bag(got.drop(*place)) == spark_bag(messages.first_copies(kept).drop(*place))
+    assert got.join(kept, list(place), "left_anti").isEmpty()
+    before = spark_bag(got)
+    messages._append_new_first_copies(wh, "dedup")(kept, 0)
+    assert spark_bag(wh.read(spark, "dedup").select(*messages.DEDUP_COLUMNS)) == before
+
+
+def test_an_archive_of_several_files_has_one_file_per_topic_and_day(spark, scratch_dir):
+    """Made-up messages in three files, each with every topic and day."""
+    rows = [(None, None, t, p, 3 * d + p, dt.datetime(2024, 5, 1 + d, 12), 0) for t in messages.BOTH_TOPICS for p in range(3) for d in range(4)]
+    table = spark.createDataFrame(rows, schemas.MESSAGE)
+    table.repartition(3, "partition").write.parquet(f"{scratch_dir}/video_messages.parquet")
+    archived = messages.run_topic_archive(spark, scratch_dir, f"{scratch_dir}/out")
+    assert archived.count() == 24
+    assert len(archived.inputFiles()) == 8
 
 
 def test_archive_is_exactly_once_across_restarts(spark, topic_dir, scratch_dir):
