@@ -94,21 +94,13 @@ def _encode_whole(tokenizer, end_id: int, texts: list[str]) -> tuple[np.ndarray,
     return np.concatenate([np.array(x, np.int32) for x in ids]), np.array([len(x) for x in ids], np.int64)
 
 
-_ENCODERS: dict[tuple[int, int], object] = {}
-
-
 def _encoder(tokenizer_json: str, end_id: int):
-    """One encoder per Python worker, so its words outlive a task."""
-    key = (zlib.crc32(tokenizer_json.encode()), end_id)
-    if key not in _ENCODERS:
-        from tokenizers import Tokenizer
+    from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        if WordEncoder.applies_to(tokenizer):
-            _ENCODERS[key] = WordEncoder(tokenizer, end_id).encode
-        else:
-            _ENCODERS[key] = lambda texts: _encode_whole(tokenizer, end_id, texts)
-    return _ENCODERS[key]
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    if WordEncoder.applies_to(tokenizer):
+        return WordEncoder(tokenizer, end_id).encode
+    return lambda texts: _encode_whole(tokenizer, end_id, texts)
 
 
 def write_token_files(
@@ -131,6 +123,7 @@ def write_token_files(
         shipped = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # made anew for each task: Python workers live on, and would keep its words in memory
         run, part, start = _encoder(shipped.value, end_id), TaskContext.get().partitionId(), 0
         for batch in batches:
             for lo in range(0, batch.num_rows, texts_at_once):
