@@ -7,6 +7,7 @@ can be read in parallel and a lookup by id skips all others.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain, repeat
@@ -27,14 +28,34 @@ class WordEncoder:
     splits and parts words from closing marks (word-end vocabularies do); for others
     :meth:`applies_to` is false and texts are encoded whole. At most ``cache_words`` words are
     remembered, then it starts afresh.
+
+    A new word of Latin letters goes straight to the tokenizer's model, in the form that its
+    normalizer and pre-tokenizer give each letter, if the tokenizer treats letters one by one.
     """
 
     MARKS = (",", ".")
+    LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
     def __init__(self, tokenizer, end_id: int, cache_words: int = 1_200_000):
         self.tokenizer, self.end_id, self.cache_words = tokenizer, end_id, cache_words
+        self.letters = self._letter_forms()
         self._forget()
 
+    def _letter_forms(self) -> dict[int, str] | None:
+        """What the model gets to see for each Latin letter; None if words need more than that."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if splitter is None:
+            return None
+        forms = {}
+        for letter in filter(self.LATIN.fullmatch, map(chr, range(256))):
+            pieces = splitter.pre_tokenize_str(normalizer.normalize_str(letter) if normalizer else letter)
+            forms[ord(letter)] = "".join(piece for piece, _ in pieces)
+        alphabet = "".join(map(chr, forms))
+        words = ["The", "don", "ÉTÉ", "Straße", "señor", "internationalisation", alphabet, alphabet[::-1]]
+        whole = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+        direct = [[t.id for t in self.tokenizer.model.tokenize(w.translate(forms))] for w in words]
+        return forms if direct == whole else None
+
     def _forget(self) -> None:
         self.codes: dict[str, int] = {"": 0, " ": 1}
         self.flat = np.array([self.end_id], np.int32)
@@ -62,7 +83,16 @@ class WordEncoder:
     def _learn(self, new: set[str]) -> None:
         """Remember new words; one that ends in a mark is put together from word and mark."""
         marked = [w for w in new if w[-1:] in self.MARKS and w[-2:-1].isalpha()]
-        plain = list(new.difference(marked).union(self.MARKS, (w[:-1] for w in marked)).difference(self.codes))
+        plain = new.difference(marked).union(self.MARKS, (w[:-1] for w in marked)).difference(self.codes)
+        latin = list(filter(self.LATIN.fullmatch, plain)) if self.letters else []
+        if latin:
+            ids, counts, tokenize = [], [], self.tokenizer.model.tokenize
+            for word in latin:
+                tokens = tokenize(word.translate(self.letters))
+                ids.extend([t.id for t in tokens])
+                counts.append(len(tokens))
+            self._remember(latin, np.array(ids, np.int32), np.array(counts, np.int64))
+        plain = list(plain.difference(latin))
         if plain:
             got = self.tokenizer.encode(plain, is_pretokenized=True, add_special_tokens=False)
             self._remember(plain, np.array(got.ids, np.int32), np.bincount(np.array(got.word_ids, np.int64), minlength=len(plain)))
