@@ -204,7 +204,7 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, scratch_dir, name):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    texts = [None, "", "  Two  words\n", "a\x1cb c", "it's 12,5 über 中文", "<|endoftext|> x<|endoftext|>", "é ́", "long words " * 30_000]
+    texts = [None, "", "  Two  words\n", "a\x1cb c", "it's 12,5 über 中文", "<|endoftext|> x<|endoftext|>", "é ́", "Straße ÉTÉ naïve, señor. Œuvre ÿ×ø", "long words " * 30_000]
     docs = [(97 - 7 * i, t) for i, t in enumerate(texts)]
     token_files.write_token_files(spark.createDataFrame(docs, DOCS).repartition(3), f"{scratch_dir}/t", path, end_id=2)
     files = token_files.read_token_files(spark, f"{scratch_dir}/t")
