@@ -69,10 +69,10 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document with its weight and draw in a mix that evens out sources and languages and
-    keeps the shares of topics. The documents have no topic of their own, so the form of the text
+    """Every document with its weight and draw in a mix of 70% of all tokens that evens out sources
+    and languages and keeps the shares of topics. The documents have no topic of their own, so the form of the text
     stands in."""
     docs = read_table(spark, tables, "documents").select("doc_id", "source", "lang", "text")
     docs = docs.withColumn("topic", source_mixing.text_form(F.col("text")))
-    mixed = source_mixing.sample_to_mix(docs, {"source": 0.7, "lang": 0.7, "topic": 1.0})
+    mixed = source_mixing.sample_to_mix(docs, {"source": 0.7, "lang": 0.7, "topic": 1.0}, keep=0.7)
     return mixed.drop("text")

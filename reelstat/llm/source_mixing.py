@@ -2,8 +2,10 @@
 
 Tokens are counted per cell, a combination of source, language and topic. The cell weights are
 then raked: scaled to each margin's target shares in turn, until all margins fit. Documents are
-sampled with their cell's calibrated weight as relative probability. Everything after the first
-count works on the cell table, so a source with a third of all documents is one row like any other.
+sampled with their cell's calibrated weight as relative probability; with a share of tokens to keep,
+cells too small for their target are kept whole instead of thinning out all others. Everything after
+the first count works on the cell table, so a source with a third of all documents is one row like
+any other.
 """
 
 from __future__ import annotations
@@ -92,10 +94,32 @@ def rake(
     return current
 
 
+def probability_scale(weights: DataFrame, keep: float, *, tokens_col: str = "tokens") -> float:
+    """The factor c with which sampling every cell with probability min(1, c * weight) keeps the
+    share ``keep`` of the tokens in cells with a weight.
+
+    Each step solves for c with the cells known to be kept whole; c only grows, so it ends.
+    """
+    cells = weights.where((F.col(tokens_col) > 0) & (F.col("weight") > 0))
+    scale, whole_before = 0.0, -1
+    while True:
+        whole = F.col("weight") * scale >= 1
+        n_whole, whole_tokens, tokens, weighted = cells.agg(
+            F.count_if(whole),
+            F.sum(F.when(whole, F.col(tokens_col)).otherwise(0)),
+            F.sum(tokens_col),
+            F.sum(F.when(~whole, F.col(tokens_col) * F.col("weight"))),
+        ).first()
+        if n_whole == whole_before or not weighted:
+            return scale or 1.0
+        scale, whole_before = max(scale, (keep * tokens - whole_tokens) / weighted), n_whole
+
+
 def sample_to_mix(
     documents: DataFrame,
     margins: Mapping[str, float | DataFrame],
     *,
+    keep: float | None = None,
     tokens: Column | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -105,23 +129,29 @@ def sample_to_mix(
     it is sampled and whether it is ``kept``.
 
     ``margins`` names the columns to balance, each with its targets as for :func:`rake` or the
-    power for :func:`tempered_targets`. The highest weight is sampled with probability 1, so the
-    expected tokens of every category are in the target proportions. The draw depends on the id
-    and ``seed`` only: it repeats exactly, whatever the partitions.
+    power for :func:`tempered_targets`. ``keep`` is the share of tokens to keep: cells too small for
+    their target are then kept whole, and the others stay in the target proportions. Without it all
+    targets are met exactly, so a single tiny category can cost most of the documents. The draw
+    depends on the id and ``seed`` only: it repeats exactly, whatever the partitions.
     """
+    if keep is not None and not 0 < keep <= 1:
+        raise ValueError("keep must be above 0 and at most 1")
     sized = documents.withColumn("n_tokens", word_tokens(F.col(text_col)) if tokens is None else tokens)
     folder = run_folder(documents.sparkSession, "mix")
     sized.groupBy(*margins).agg(F.sum("n_tokens").alias("tokens")).write.parquet(f"{folder}/cells")
     cells = documents.sparkSession.read.parquet(f"{folder}/cells")
     targets = {m: t if isinstance(t, DataFrame) else tempered_targets(cells, m, t) for m, t in margins.items()}
     weights = rake(cells, targets)
-    highest = weights.where("tokens > 0").agg(F.max("weight")).first()[0] or 1.0
+    if keep is None:
+        scale = 1 / (weights.where("tokens > 0").agg(F.max("weight")).first()[0] or 1.0)
+    else:
+        scale = probability_scale(weights, keep)
     names = {m: f"_cell_{m}" for m in margins}
     same = reduce(lambda a, b: a & b, [F.col(m).eqNullSafe(F.col(c)) for m, c in names.items()])
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 40)) / float(1 << 40)
     return (
         sized.join(weights.select("weight", *[F.col(m).alias(c) for m, c in names.items()]), same)
         .drop(*names.values())
-        .withColumn("probability", F.least(F.col("weight") / highest, F.lit(1.0)))
+        .withColumn("probability", F.least(F.col("weight") * scale, F.lit(1.0)))
         .withColumn("kept", draw < F.col("probability"))
     )

@@ -165,6 +165,19 @@ def test_sample_follows_its_probabilities(spark):
     assert source_mixing.sample_to_mix(docs.limit(0), {"source": 0.5}).count() == 0
 
 
+def test_a_tiny_source_is_kept_whole_and_thins_out_no_other(spark):
+    rows = [(i, "w " * 20, "big" if i % 4 else "small") for i in range(8_000)] + [(8_000, "w " * 10, "tiny")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = source_mixing.sample_to_mix(docs, {"source": 0.7}, keep=0.7)
+    found = {r.source: r for r in mixed.groupBy("source").agg(F.avg("probability").alias("p"), F.sum("n_tokens").alias("n")).collect()}
+    assert found["tiny"].p == 1
+    assert sum(r.p * r.n for r in found.values()) / sum(r.n for r in found.values()) == pytest.approx(0.7, abs=1e-6)
+    assert found["small"].p / found["big"].p == pytest.approx(3**0.3, rel=1e-2)
+    assert mixed.where("kept").count() / len(rows) == pytest.approx(0.7, abs=0.02)
+    assert source_mixing.sample_to_mix(docs, {"source": 0.7}, keep=1).where("NOT kept").count() == 0
+    assert source_mixing.sample_to_mix(docs.limit(0), {"source": 0.7}, keep=0.7).count() == 0
+
+
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
     day = lambda d: dt.datetime(2024, 1, d)
     entries = [
