@@ -1,7 +1,8 @@
 """Main text of web pages.
 
 A standard-library parser streams through a page and cuts it into lines at block boundaries,
-leaving out elements that never hold article text. Each line has a text-to-tag ratio; the ratios
+leaving out elements that never hold article text. Class and id names such as ``sidebar-right`` also
+stand on elements that wrap the article; those are found by what they hold and stay. Each line has a text-to-tag ratio; the ratios
 are smoothed with a Gaussian and clustered by a threshold, and the dense lines mark the content
 regions. A region reaches as far as the sectioning element around it, so short paragraphs between
 long ones stay.
@@ -51,8 +52,9 @@ SKIPPED_NAMES = re.compile(
     re.IGNORECASE,
 )
 SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert".split())
+#: Those of the names that mark what readers wrote, which can be longer than the article.
+READER_NAMES = re.compile(r"(comments?|comment-?list|disqus.*|discussion|replies|respond)([-_].*)?", re.IGNORECASE)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_KEPT_WHOLE = frozenset("html body main article".split())
 
 
 @dataclass
@@ -62,30 +64,70 @@ class _Line:
     tags: int = 0
 
 
+@dataclass
+class _Named:
+    """An element with a skipped name, and what it holds."""
+
+    parent: int  # the named element around it, -1 for none
+    readers: bool
+    tags: set[str]
+    chars: int = 0  # outside links
+
+
 class _PageLines(HTMLParser):
-    """Collects the lines of a page with their tag counts and sections."""
+    """Collects the lines of a page with their tag counts and sections. Elements with a skipped name
+    are left out, but for the ``wrappers``, given by their place among all such elements."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # name, whether its text is left out, section
+        self.wrappers = wrappers
+        self.named: list[_Named] = []
+        self.outside = _Named(-1, False, set())
+        self.in_link = False
+        # name, whether its text is left out for certain, or by a name, the named element around, section
+        self.open: list[tuple[str, bool, bool, int, int]] = []
         self.lines = [_Line(0)]
         self.sections = 0
 
     def _skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag == "header":
-            return not any(name in ("article", "main") for name, _, _ in self.open)
+            return not any(entry[0] in ("article", "main") for entry in self.open)
         given = dict(attrs)
         if tag in SKIPPED or "hidden" in given or given.get("aria-hidden") == "true":
             return True
         if re.search(r"display\s*:\s*none", given.get("style") or ""):
             return True
+        return tag not in ("html", "body", "main", "article") and given.get("role") in SKIPPED_ROLES
+
+    def _named(self, tag: str, attrs: list[tuple[str, str | None]], parent: int) -> _Named | None:
+        if tag in ("html", "body", "main"):
+            return None
+        given = dict(attrs)
         names = f"{given.get('class') or ''} {given.get('id') or ''}".split()
-        if tag in _KEPT_WHOLE:
-            return any(n.lower().startswith("comment") for n in names)
-        return given.get("role") in SKIPPED_ROLES or any(SKIPPED_NAMES.fullmatch(n) for n in names)
+        readers = any(READER_NAMES.fullmatch(n) for n in names)
+        if readers or (tag != "article" and any(SKIPPED_NAMES.fullmatch(n) for n in names)):
+            return _Named(parent, readers, set())
+        return None
+
+    def found_wrappers(self) -> frozenset[int]:
+        """The named elements that hold the article: ``main`` or an article with its title, or, on a
+        page that has neither elsewhere, most of the text."""
+        for named in reversed(self.named):
+            if named.parent >= 0:
+                self.named[named.parent].tags |= named.tags
+        found = frozenset(i for i, named in enumerate(self.named) if "main" in named.tags or {"article", "h1"} <= named.tags)
+        if found or self.outside.tags & {"main", "article"}:
+            return found
+        chars, total = [named.chars for named in self.named], self.outside.chars
+        for i, named in reversed([*enumerate(self.named)]):
+            if not named.readers:
+                total += named.chars
+                if named.parent >= 0:
+                    chars[named.parent] += chars[i]
+        return frozenset(i for i, named in enumerate(self.named) if not named.readers and chars[i] * 2 > total)
 
     def _line_ends(self) -> None:
-        section = self.open[-1][2] if self.open else 0
+        section = self.open[-1][4] if self.open else 0
         if self.lines[-1].parts:
             self.lines.append(_Line(section))
         else:
@@ -94,27 +136,35 @@ class _PageLines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         while self.open and tag in ENDED_BY.get(self.open[-1][0], ()):
             self.open.pop()
-        skipped, section = self.open[-1][1:] if self.open else (False, 0)
+        skipped, by_name, around, section = self.open[-1][1:] if self.open else (False, False, -1, 0)
         if tag == "br":
             self.handle_data(" ")
         if tag not in VOID:
             skipped = skipped or self._skipped(tag, attrs)
+            if not skipped and (named := self._named(tag, attrs, around)):
+                around = len(self.named)
+                by_name = by_name or around not in self.wrappers
+                self.named.append(named)
+            if not skipped and tag in ("main", "article", "h1"):
+                (self.named[around] if around >= 0 else self.outside).tags.add(tag)
+            self.in_link = self.in_link or tag == "a"
             if tag in SECTIONS:
                 self.sections += 1
                 section = self.sections
-            self.open.append((tag, skipped, section))
+            self.open.append((tag, skipped, by_name, around, section))
         if tag in BLOCKS:
             self._line_ends()
-        if not skipped:
+        if not (skipped or by_name):
             self.lines[-1].tags += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        self.in_link = self.in_link and tag != "a" and tag not in BLOCKS
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                blocks = any(name in BLOCKS for name, _, _ in self.open[i:])
+                blocks = any(entry[0] in BLOCKS for entry in self.open[i:])
                 del self.open[i:]
                 if blocks:
                     self._line_ends()
@@ -123,7 +173,12 @@ class _PageLines(HTMLParser):
                 return  # a stray end tag closes nothing outside its section
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
+        _, skipped, by_name, around, _ = self.open[-1] if self.open else ("", False, False, -1, 0)
+        if skipped:
+            return
+        if not self.in_link:
+            (self.named[around] if around >= 0 else self.outside).chars += len(data.strip())
+        if not by_name:
             self.lines[-1].parts.append(data)
 
 
@@ -145,6 +200,10 @@ def main_text(html: str | None) -> str:
     page = _PageLines()
     page.feed(html)
     page.close()
+    if wrappers := page.found_wrappers():
+        page = _PageLines(wrappers)
+        page.feed(html)
+        page.close()
     lines = [(line, text) for line in page.lines if (text := " ".join("".join(line.parts).split()))]
     if not lines:
         return ""

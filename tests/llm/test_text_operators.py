@@ -35,6 +35,16 @@ def test_main_text_of_odd_pages():
     assert html_text.main_text(f"<article><p>{long}</article>") == long.strip()
 
 
+@pytest.mark.parametrize("name", ["site sidebar-right", "header-fixed", "nav-open", "ad-free", "comments-open"])
+def test_a_layout_name_on_a_wrapper_keeps_the_article(name):
+    around = "<div class='sidebar'><article>A teaser of some other article.</article></div><div id='comments'><article><p>%s</article></div>"
+    around %= "A long comment. " * 40
+    assert html_text.main_text(f"<body><div class='{name}'><article>{ARTICLE}</article>{around}</div>") == TEXT
+    assert html_text.main_text(f"<body class='{name}'><main>{ARTICLE}</main>{around}") == TEXT
+    if name != "comments-open":
+        assert html_text.main_text(f"<body><div class='{name}'>{ARTICLE}</div>") == TEXT
+
+
 def test_extract_pages_keeps_every_row_and_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>é a</p>", "x"), (1, "<p>é a</p>", "x"), (2, None, None)], "page_id long, html string, n string")
     rows = html_text.extract_pages(pages).collect()
