@@ -4,8 +4,9 @@ A standard-library parser streams through a page and cuts it into lines at block
 leaving out elements that never hold article text. Class and id names such as ``sidebar-right`` also
 stand on elements that wrap the article; those are found by what they hold and stay. Each line has a text-to-tag ratio; the ratios
 are smoothed with a Gaussian and clustered by a threshold, and the dense lines mark the content
-regions. A region reaches as far as the sectioning element around it, so short paragraphs between
-long ones stay.
+regions. A region reaches as far as the article, ``main`` or content element around it, so short
+paragraphs and table cells stay wherever they are in it. On pages without such an element a region is
+the innermost sectioning element, and whatever lies between two dense lines stays too.
 """
 
 from __future__ import annotations
@@ -30,8 +31,12 @@ BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "header hgroup hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements that bound a content region.
+#: Elements that bound a content region, where no element of CONTAINERS or CONTENT_NAMES is around them.
 SECTIONS = frozenset("article main section body html div td".split())
+#: Elements that hold a whole article; only one of a higher rank bounds a region inside another.
+CONTAINERS = {"article": 3, "main": 2}
+#: Class and id names of elements that hold an article.
+CONTENT_NAMES = re.compile(r"((article|blog|entry|main|page|post|story)[-_]?)?(body|content|text)|article|entry|post|story", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element of the first kind ends where one of the second kind starts.
 ENDED_BY = {
@@ -87,7 +92,7 @@ class _PageLines(HTMLParser):
         # name, whether its text is left out for certain, or by a name, the named element around, section
         self.open: list[tuple[str, bool, bool, int, int]] = []
         self.lines = [_Line(0)]
-        self.sections = 0
+        self.sections = [(0, "", 0)]  # rank, tag, section around
 
     def _skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag == "header":
@@ -99,6 +104,12 @@ class _PageLines(HTMLParser):
             return True
         return tag not in ("html", "body", "main", "article") and given.get("role") in SKIPPED_ROLES
 
+    def _rank(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        given = dict(attrs)
+        names = f"{given.get('class') or ''} {given.get('id') or ''}".split()
+        named = tag in ("div", "section", "td") and any(CONTENT_NAMES.fullmatch(n) for n in names)
+        return max(CONTAINERS.get(tag, 0), CONTAINERS.get(given.get("role") or "", 0), int(named))
+
     def _named(self, tag: str, attrs: list[tuple[str, str | None]], parent: int) -> _Named | None:
         if tag in ("html", "body", "main"):
             return None
@@ -149,8 +160,10 @@ class _PageLines(HTMLParser):
                 (self.named[around] if around >= 0 else self.outside).tags.add(tag)
             self.in_link = self.in_link or tag == "a"
             if tag in SECTIONS:
-                self.sections += 1
-                section = self.sections
+                rank, rank_around = self._rank(tag, attrs), self.sections[section][0]
+                if rank > rank_around or not rank_around:
+                    self.sections.append((rank, tag, section))
+                    section = len(self.sections) - 1
             self.open.append((tag, skipped, by_name, around, section))
         if tag in BLOCKS:
             self._line_ends()
@@ -209,7 +222,18 @@ def main_text(html: str | None) -> str:
         return ""
     dense = content_lines(np.array([len(text) / max(1, line.tags) for line, text in lines]))
     regions = {line.section for (line, _), chosen in zip(lines, dense) if chosen}
-    return "\n".join(text for line, text in lines if line.section in regions)
+    kept = [_region(page, line.section, regions) in regions for line, _ in lines]
+    if not any(page.sections[region][0] for region in regions):
+        first, last = np.flatnonzero(dense)[[0, -1]]
+        kept[first : last + 1] = [True] * (last + 1 - first)
+    return "\n".join(text for (_, text), stays in zip(lines, kept) if stays)
+
+
+def _region(page: _PageLines, section: int, regions: set[int]) -> int:
+    """The section that decides on a line: a table cell without dense lines goes with its table."""
+    while page.sections[section][:2] == (0, "td") and section not in regions:
+        section = page.sections[section][2]
+    return section
 
 
 def extract_text(html: Column) -> Column:

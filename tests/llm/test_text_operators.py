@@ -45,6 +45,18 @@ def test_a_layout_name_on_a_wrapper_keeps_the_article(name):
         assert html_text.main_text(f"<body><div class='{name}'>{ARTICLE}</div>") == TEXT
 
 
+@pytest.mark.parametrize("around", ["<article>%s</article>", "<main>%s</main>", "<div class='entry-content'>%s</div>", "<body>%s</body>"])
+def test_short_blocks_of_an_article_stay(around):
+    long = "A long paragraph. " * 35
+    cells = [f"<tr><th>name{i}<td>val{i}a<td>val{i}b" for i in range(6)]
+    page = f"<p>{long}</p>" * 5 + f"<table>{''.join(cells)}</table>"
+    page += f"<div>{long}</div>" + "".join(f"<div>short{i}</div>" for i in range(6)) + f"<div>{long}</div>"
+    words = html_text.main_text("<nav>Menu</nav>" + around % page).split()
+    assert [w for w in words if w[-1] in "ab012345"] == [w for i in range(6) for w in (f"name{i}", f"val{i}a", f"val{i}b")] + [f"short{i}" for i in range(6)]
+    table_last = html_text.main_text(around % (f"<p>{long}</p>" * 5 + f"<table>{''.join(cells)}</table>"))
+    assert table_last.endswith("name5\nval5a\nval5b") and table_last.count("val") == 12
+
+
 def test_extract_pages_keeps_every_row_and_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>é a</p>", "x"), (1, "<p>é a</p>", "x"), (2, None, None)], "page_id long, html string, n string")
     rows = html_text.extract_pages(pages).collect()
