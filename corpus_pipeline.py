@@ -17,12 +17,15 @@ from reelstat.session import read_table, run_folder
 
 #: A text less like every known language than this is no text in any of them.
 LEAST_LANGUAGE_SCORE = 0.1
+#: Texts of fewer letters have too few n-grams for their score to tell.
+LEAST_SCORED_LETTERS = 40
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters or unlike every language of the labelled ones."""
+    """Drops documents without letters, and longer ones unlike every language of the labelled ones."""
     found = language_id.identify_language(docs, language_id.learn_profiles(docs), lang_col="_lang", score_col="_score")
-    known = (F.col("_lang") != language_id.UNDETERMINED) & (F.col("_score") >= LEAST_LANGUAGE_SCORE)
+    short = F.regexp_count("text", F.lit(r"\p{L}")) < LEAST_SCORED_LETTERS
+    known = (F.col("_lang") != language_id.UNDETERMINED) & ((F.col("_score") >= LEAST_LANGUAGE_SCORE) | short)
     return found.where(known).select(*docs.columns)
 
 

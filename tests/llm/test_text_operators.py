@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,14 @@ def test_language_of_odd_texts(spark, languages):
     assert all(0 <= r.score <= 1 for r in rows.values()) and rows[0].lang == "clash"
 
 
+def test_short_texts_of_a_known_language_stay_in_the_corpus(spark):
+    english = "the cat and the other thing with that " * 50
+    unlike = "zzkq wwxj qqvz " * 20  # made up, in no language
+    rows = [(1, english, "en"), (2, "Avec.", "en"), (3, "Bijou!", "en"), (4, unlike, None), (5, "12 -- !", "en"), (6, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2, 3]
+
+
 def test_nothing_to_learn_from_gives_no_language(spark, languages):
     empty = language_id.learn_profiles(spark.createDataFrame([], "lang string, text string"))
     docs = spark.createDataFrame([("some text",)], "text string")
