@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import chat_examples, contamination, html_text, jaccard_join, language_id, passage_quality, source_mixing, token_files
+from reelstat.llm import chat_examples, contamination, html_text, jaccard_join, language_id, passage_quality, piece_ids, source_mixing, token_files
 from reelstat.llm.exact_copies import exact_copy_groups
 from reelstat.session import read_table, run_folder
 
@@ -76,3 +76,16 @@ def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     docs = docs.withColumn("topic", source_mixing.text_form(F.col("text")))
     mixed = source_mixing.sample_to_mix(docs, {"source": 0.7, "lang": 0.7, "topic": 1.0}, keep=0.7)
     return mixed.drop("text")
+
+
+def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Number and checksum of every document's SentencePiece ids, and a checksum of the text that they decode to."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    encoded = piece_ids.encode_pieces(read_table(spark, tables, "documents").select("doc_id", "text"), model)
+    return piece_ids.decode_pieces(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
