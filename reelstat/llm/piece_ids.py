@@ -14,14 +14,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstat.llm.id_table import IdTable
+from reelstat.llm.id_table import Coded, IdTable, even_runs, flattened
 
 MARKER = "▁"
-_MARKED_WORDS = re.compile(f"{MARKER}+[^{MARKER}]*")
 #: Texts that a normalizer would change: ligatures, wide and composed letters, runs of spaces, controls.
 _PROBES = ["a", " a  b ", "ﬁ Ａ é é", "x\n\ty\r z", "​﻿\x01 　", f"a{MARKER}b"]
 
@@ -44,43 +44,37 @@ class PieceEncoder:
         self.lone_marker = [processor.piece_to_id(MARKER)]
         self.table = IdTable(self._segment)
 
-    def _segment(self, words: list[str]) -> list[list[int]]:
-        # the library puts one marker before every text, except for an empty one
-        ids = self.processor.encode([word[1:] for word in words], num_threads=1)
-        return [found or self.lone_marker for found in ids]
+    def _segment(self, words: list[str]) -> Coded:
+        # the library puts a marker before every text, but nothing before an empty one
+        return flattened([ids or self.lone_marker for ids in self.processor.encode(words, num_threads=1)])
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Coded:
         if not self.apart:
-            ids = self.processor.encode(texts, num_threads=1)
-            counts = np.array([len(x) for x in ids], np.int64)
-            return np.fromiter((i for x in ids for i in x), np.int32, counts.sum()), counts
-        words, ends = [], [0]
-        for text in texts:
-            if text:
-                words += _MARKED_WORDS.findall(MARKER + text.replace(" ", MARKER))
-            ends.append(len(words))
-        ids, counts = self.table.ids_of(words)
-        return ids, np.diff(np.concatenate([[0], np.cumsum(counts)])[ends])
-
-
-def _by_batch(frame: DataFrame, out: str, kind: T.DataType, model: bytes, make: Callable, rows_at_once: int) -> DataFrame:
-    """Append column ``out``, which ``make(processor)`` computes from a temporary last column."""
-    shipped = frame.sparkSession.sparkContext.broadcast(model)
-    kept = frame.columns[:-1]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return flattened(self.processor.encode([text or "" for text in texts.to_pylist()], num_threads=1))
+        # a space starts a new word unless a marker is before it; such spaces turn into markers
+        marked = pc.replace_substring(pc.replace_substring(texts, "  ", " " + MARKER), MARKER + " ", MARKER * 2)
+        marked = pc.replace_substring_regex(marked, "^ ", MARKER)
+        empty = pc.equal(texts, "")
+        return self.table.ids_of_texts(pc.split_pattern(pc.if_else(empty, pa.scalar(None, pa.string()), marked), " "))
+
+
+def _by_batch(frame: DataFrame, kind: T.DataType, model: bytes, size: Callable, most: int, make: Callable) -> DataFrame:
+    """Replace the last column by what ``make(processor)`` computes from it, for rows of ``most`` in ``size`` at once."""
+    shipped, names = frame.sparkSession.sparkContext.broadcast(model), frame.columns
+
+    def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
 
         compute = make(SentencePieceProcessor(model_proto=shipped.value))
         for batch in batches:
-            for lo in range(0, batch.num_rows, rows_at_once):
-                piece = batch.slice(lo, rows_at_once)
-                yield pa.RecordBatch.from_arrays([*piece.columns[:-1], compute(piece.columns[-1])], names=[*kept, out])
+            for run in even_runs(size(batch.columns[-1]), most):
+                piece = batch.slice(*run)
+                yield pa.RecordBatch.from_arrays([*piece.columns[:-1], compute(piece.columns[-1])], names=names)
 
-    return frame.mapInArrow(run, T.StructType([*frame.schema.fields[:-1], T.StructField(out, kind)]))
+    return frame.mapInArrow(compute_all, T.StructType([*frame.schema.fields[:-1], T.StructField(names[-1], kind)]))
 
 
-def encode_pieces(documents: DataFrame, model: bytes, *, text_col: str = "text", out_col: str = "ids", rows_at_once: int = 500) -> DataFrame:
+def encode_pieces(documents: DataFrame, model: bytes, *, text_col: str = "text", out_col: str = "ids") -> DataFrame:
     """``documents`` with the SentencePiece ids of each whole text in place of the text.
 
     ``model`` is the content of a model file. No begin or end ids are added. NULL counts as empty
@@ -92,17 +86,17 @@ def encode_pieces(documents: DataFrame, model: bytes, *, text_col: str = "text",
         encoder = PieceEncoder(processor)
 
         def compute(texts: pa.Array) -> pa.Array:
-            ids, counts = encoder.encode([text or "" for text in texts.to_pylist()])
+            ids, counts = encoder.encode(texts)
             ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
 
         return compute
 
     others = [F.col(c) for c in documents.columns if c not in (text_col, out_col)]
-    return _by_batch(documents.select(*others, F.col(text_col).alias("_in")), out_col, T.ArrayType(T.IntegerType()), model, make, rows_at_once)
+    return _by_batch(documents.select(*others, F.col(text_col).alias(out_col)), T.ArrayType(T.IntegerType()), model, pc.binary_length, 8_000_000, make)
 
 
-def decode_pieces(encoded: DataFrame, model: bytes, *, ids_col: str = "ids", out_col: str = "text", rows_at_once: int = 500) -> DataFrame:
+def decode_pieces(encoded: DataFrame, model: bytes, *, ids_col: str = "ids", out_col: str = "text") -> DataFrame:
     """``encoded`` with the text that the ids stand for in column ``out_col``. NULL ids give an
     empty text; the other columns stay as in :func:`encode_pieces`."""
 
@@ -113,4 +107,4 @@ def decode_pieces(encoded: DataFrame, model: bytes, *, ids_col: str = "ids", out
         return compute
 
     others = [F.col(c) for c in encoded.columns if c != out_col]
-    return _by_batch(encoded.select(*others, F.col(ids_col).alias("_in")), out_col, T.StringType(), model, make, rows_at_once)
+    return _by_batch(encoded.select(*others, F.col(ids_col).alias(out_col)), T.StringType(), model, pc.list_value_length, 1_000_000, make)

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.llm import chat_examples, contamination, html_text, jaccard_join, language_id, passage_quality, piece_ids, source_mixing, token_files
+from reelstat.llm.collocations import collocations
 from reelstat.llm.exact_copies import exact_copy_groups
+from reelstat.llm.vector_clusters import cluster_vectors
 from reelstat.session import read_table, run_folder
 
 
@@ -89,3 +91,13 @@ def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def document_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations(read_table(spark, tables, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of every whole embedding, after five rounds over forty centroids."""
+    return cluster_vectors(read_table(spark, tables, "embeddings"))

@@ -7,17 +7,20 @@ can be read in parallel and a lookup by id skips all others.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstat.llm.id_table import Coded, IdTable, even_runs, flattened
+
 FILE_SCHEMA = "doc_id bigint, part int, part_start bigint, n_tokens bigint, ids array<int>"
 
 
@@ -25,106 +28,71 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     This equals encoding the whole text for every tokenizer that drops white space before it
-    splits and parts words from closing marks (word-end vocabularies do); for others
-    :meth:`applies_to` is false and texts are encoded whole. At most ``cache_words`` words are
-    remembered, then it starts afresh.
+    splits (word-end vocabularies do); for others :meth:`applies_to` is false and texts are encoded
+    whole.
 
-    A new word of Latin letters goes straight to the tokenizer's model, in the form that its
-    normalizer and pre-tokenizer give each letter, if the tokenizer treats letters one by one.
+    If the tokenizer also parts Latin letters from full stops and commas, words are told apart from
+    these marks too. If it then gives every word of Latin letters one token that can only end a word,
+    many such words are encoded in one go and their ids told apart by these tokens.
     """
 
-    MARKS = (",", ".")
     LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
-
-    def __init__(self, tokenizer, end_id: int, cache_words: int = 1_200_000):
-        self.tokenizer, self.end_id, self.cache_words = tokenizer, end_id, cache_words
-        self.letters = self._letter_forms()
-        self._forget()
-
-    def _letter_forms(self) -> dict[int, str] | None:
-        """What the model gets to see for each Latin letter; None if words need more than that."""
-        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        if splitter is None:
-            return None
-        forms = {}
-        for letter in filter(self.LATIN.fullmatch, map(chr, range(256))):
-            pieces = splitter.pre_tokenize_str(normalizer.normalize_str(letter) if normalizer else letter)
-            forms[ord(letter)] = "".join(piece for piece, _ in pieces)
-        alphabet = "".join(map(chr, forms))
-        words = ["The", "don", "ÉTÉ", "Straße", "señor", "internationalisation", alphabet, alphabet[::-1]]
-        whole = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
-        direct = [[t.id for t in self.tokenizer.model.tokenize(w.translate(forms))] for w in words]
-        return forms if direct == whole else None
-
-    def _forget(self) -> None:
-        self.codes: dict[str, int] = {"": 0, " ": 1}
-        self.flat = np.array([self.end_id], np.int32)
-        self.starts, self.counts = np.array([0, 0], np.int64), np.array([0, 1], np.int64)
+    MARKED = f"({LATIN.pattern[:-1]})([.,])"
+
+    def __init__(self, tokenizer, end_id: int):
+        self.tokenizer, self.end_id = tokenizer, end_id
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+        self.ends_word[[i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+        self.latin = self._latin_words_are_apart()
+        self.table = IdTable(self._encode_new)
+
+    def _whole(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _latin_words_are_apart(self) -> bool:
+        alphabet = "".join(filter(self.LATIN.fullmatch, map(chr, range(256))))
+        words = ["The", "don", "Straße", "internationalisation", alphabet, alphabet[::-1], *alphabet]
+        alone = self._whole(words)
+        endings = [".", ",", ".)", ",x"]
+        marked = all(self._whole([w + end for w in words]) == [ids + self._whole([end])[0] for ids in alone] for end in endings)
+        return marked and all(self.ends_word[ids].tolist() == [False] * (len(ids) - 1) + [True] for ids in alone)
 
     @staticmethod
     def applies_to(tokenizer) -> bool:
         ids = lambda s: tokenizer.encode(s, add_special_tokens=False).ids
         words = ["a", "The", "rain,", "in", "x1", "(été)", "don't", "--", "中文"]
         apart = all(ids(f"{gap}{a}{gap}{b}{gap}") == ids(a) + ids(b) for a in words for b in words for gap in (" ", "\n", " \n "))
-        marked = [w for w in [*words, "it's", "x.y", "A", "Ünï"] if w[-1].isalpha()]
-        return ids("") == [] and apart and all(ids(w + m) == ids(w) + ids(m) for w in marked for m in WordEncoder.MARKS)
-
-    def _ids(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        counts = self.counts[code]
-        at = np.repeat(self.starts[code] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        return self.flat[at], counts
-
-    def _remember(self, words: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
-        self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words))))
-        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(counts) - counts])
-        self.counts = np.concatenate([self.counts, counts])
-        self.flat = np.concatenate([self.flat, ids])
-
-    def _learn(self, new: set[str]) -> None:
-        """Remember new words; one that ends in a mark is put together from word and mark."""
-        marked = [w for w in new if w[-1:] in self.MARKS and w[-2:-1].isalpha()]
-        plain = new.difference(marked).union(self.MARKS, (w[:-1] for w in marked)).difference(self.codes)
-        latin = list(filter(self.LATIN.fullmatch, plain)) if self.letters else []
-        if latin:
-            ids, counts, tokenize = [], [], self.tokenizer.model.tokenize
-            for word in latin:
-                tokens = tokenize(word.translate(self.letters))
-                ids.extend([t.id for t in tokens])
-                counts.append(len(tokens))
-            self._remember(latin, np.array(ids, np.int32), np.array(counts, np.int64))
-        plain = list(plain.difference(latin))
-        if plain:
-            got = self.tokenizer.encode(plain, is_pretokenized=True, add_special_tokens=False)
-            self._remember(plain, np.array(got.ids, np.int32), np.bincount(np.array(got.word_ids, np.int64), minlength=len(plain)))
-        if marked:
-            ids, counts = self._ids(np.array([self.codes[part] for w in marked for part in (w[:-1], w[-1])]))
-            self._remember(marked, ids, counts[::2] + counts[1::2])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return ids("") == [] and apart
+
+    def _encode_new(self, words: list[str]) -> Coded:
+        latin = np.array([bool(self.latin and self.LATIN.fullmatch(w)) for w in words])
+        together = [w for w, apart in zip(words, latin) if apart]
+        ids, _ = flattened(self._whole([" ".join(together[lo : lo + 50]) for lo in range(0, len(together), 50)]))
+        others, counts_of_others = flattened(self._whole([w for w, apart in zip(words, latin) if not apart]))
+        counts = np.zeros(len(words), np.int64)
+        counts[latin] = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+        counts[~latin] = counts_of_others
+        merged, from_latin = np.zeros(counts.sum(), np.int32), np.repeat(latin, counts)
+        merged[from_latin], merged[~from_latin] = ids, others
+        return merged, counts
+
+    def encode(self, texts: pa.Array) -> Coded:
         """All ids of ``texts`` in one array, each text closed by the end id, and their numbers."""
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.codes) > self.cache_words:
-            self._forget()
-        for ws in words:
-            ws.append(" ")  # stands for the end id
-        all_words = list(chain.from_iterable(words))
-        code = np.fromiter(map(self.codes.get, all_words, repeat(-1)), np.int64, len(all_words))
-        unknown = np.flatnonzero(code < 0)
-        if len(unknown):
-            new = [all_words[i] for i in unknown.tolist()]
-            self._learn(set(new))
-            code[unknown] = [self.codes[w] for w in new]
-        ids, counts = self._ids(code)
-        lengths = np.add.reduceat(counts, np.cumsum([0] + [len(ws) for ws in words[:-1]]))
-        return ids, lengths
-
-
-def _encode_whole(tokenizer, end_id: int, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    ids = [e.ids + [end_id] for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        texts = pc.replace_substring(texts, "\n", " ")
+        if self.latin:
+            texts = pc.replace_substring_regex(texts, self.MARKED, r"\1 \2")
+        ids, lengths = self.table.ids_of_texts(pc.split_pattern(texts, " "))
+        return np.insert(ids, np.cumsum(lengths), self.end_id), lengths + 1
+
+
+def _encode_whole(tokenizer, end_id: int, texts: pa.Array) -> Coded:
+    ids = [e.ids + [end_id] for e in tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
     return np.concatenate([np.array(x, np.int32) for x in ids]), np.array([len(x) for x in ids], np.int64)
 
 
 def _encoder(tokenizer_json: str, end_id: int):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -141,7 +109,7 @@ def write_token_files(
     end_id: int,
     id_col: str = "doc_id",
     text_col: str = "text",
-    texts_at_once: int = 500,
+    bytes_at_once: int = 8_000_000,
 ) -> None:
     """Encode every whole text and write ``path`` as ORC files in ascending document order.
 
@@ -156,9 +124,9 @@ def write_token_files(
         # made anew for each task: Python workers live on, and would keep its words in memory
         run, part, start = _encoder(shipped.value, end_id), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for lo in range(0, batch.num_rows, texts_at_once):
-                piece = batch.slice(lo, texts_at_once)
-                ids, lengths = run(piece.column(1).to_pylist())
+            for rows in even_runs(pc.binary_length(batch.column(1)), bytes_at_once):
+                piece = batch.slice(*rows)
+                ids, lengths = run(piece.column(1))
                 ends = np.cumsum(lengths)
                 yield pa.RecordBatch.from_arrays(
                     [

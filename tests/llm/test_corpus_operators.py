@@ -231,3 +231,19 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, scratch_dir, name):
     assert [r.doc_id for r in token_files.read_token_files(spark, f"{scratch_dir}/t", [97, 5]).collect()] == [97]
     token_files.write_token_files(spark.createDataFrame([], DOCS), f"{scratch_dir}/none", path, end_id=2)
     assert token_files.read_token_files(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_every_letter_before_a_mark_has_the_tokenizers_ids():
+    """Some letters end in a combining mark once they are normalised, and tokenizers join that to a full stop."""
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder = token_files.WordEncoder(tokenizer, 2)
+    assert encoder.latin and token_files.WordEncoder.applies_to(tokenizer)
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha()]
+    for form in ("{}.", "a{},", "{}a.b"):
+        texts = [form.format(c) for c in letters]
+        whole = [e.ids + [2] for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids, lengths = encoder.encode(pa.array(texts))
+        assert lengths.tolist() == list(map(len, whole)) and ids.tolist() == [i for x in whole for i in x]
