@@ -35,7 +35,7 @@ class IdTable:
     starts afresh, so its memory is bounded; the ids stay the same.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Coded], most_bytes: int = 64_000_000):
+    def __init__(self, encode: Callable[[pa.Array], Coded], most_bytes: int = 64_000_000):
         self.encode, self.most_bytes = encode, most_bytes
         self._forget()
 
@@ -45,7 +45,7 @@ class IdTable:
         self.starts = self.counts = np.zeros(0, np.int64)
 
     def _learn(self, words: pa.Array) -> None:
-        found = [self.encode(words[lo : lo + 5000].to_pylist()) for lo in range(0, len(words), 5000)]
+        found = [self.encode(words[lo : lo + 5000]) for lo in range(0, len(words), 5000)]
         ids, counts = (np.concatenate(parts) for parts in zip(*found))
         self.words = pa.concat_arrays([self.words, words])
         self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(counts) - counts])

@@ -44,9 +44,9 @@ class PieceEncoder:
         self.lone_marker = [processor.piece_to_id(MARKER)]
         self.table = IdTable(self._segment)
 
-    def _segment(self, words: list[str]) -> Coded:
+    def _segment(self, words: pa.Array) -> Coded:
         # the library puts a marker before every text, but nothing before an empty one
-        return flattened([ids or self.lone_marker for ids in self.processor.encode(words, num_threads=1)])
+        return flattened([ids or self.lone_marker for ids in self.processor.encode(words.to_pylist(), num_threads=1)])
 
     def encode(self, texts: pa.Array) -> Coded:
         if not self.apart:

@@ -65,11 +65,13 @@ class WordEncoder:
         apart = all(ids(f"{gap}{a}{gap}{b}{gap}") == ids(a) + ids(b) for a in words for b in words for gap in (" ", "\n", " \n "))
         return ids("") == [] and apart
 
-    def _encode_new(self, words: list[str]) -> Coded:
-        latin = np.array([bool(self.latin and self.LATIN.fullmatch(w)) for w in words])
-        together = [w for w, apart in zip(words, latin) if apart]
-        ids, _ = flattened(self._whole([" ".join(together[lo : lo + 50]) for lo in range(0, len(together), 50)]))
-        others, counts_of_others = flattened(self._whole([w for w, apart in zip(words, latin) if not apart]))
+    def _encode_new(self, words: pa.Array) -> Coded:
+        apart = pc.and_(pc.match_substring_regex(words, f"^{self.LATIN.pattern}$"), self.latin)
+        latin = apart.to_numpy(zero_copy_only=False)
+        together = words.filter(apart)
+        groups = pa.ListArray.from_arrays(pa.array([*range(0, len(together), 20), len(together)], pa.int32()), together)
+        ids, _ = flattened(self._whole(pc.binary_join(groups, " ").to_pylist()))
+        others, counts_of_others = flattened(self._whole(words.filter(pc.invert(apart)).to_pylist()))
         counts = np.zeros(len(words), np.int64)
         counts[latin] = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
         counts[~latin] = counts_of_others

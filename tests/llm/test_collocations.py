@@ -48,6 +48,6 @@ def test_large_counts_are_exact(spark, monkeypatch):
 
     big = 3_000_000_000_000
     counts = [("en", "", 9 * big), ("en", "a", 2 * big + 1), ("en", "b", big + 1), ("en", "a b", big)]
-    monkeypatch.setattr(module, "phrase_counts", lambda *_, **__: spark.createDataFrame(counts, module.COUNTS))
+    monkeypatch.setattr(module, "phrase_counts", lambda _, lengths, *__, **___: spark.createDataFrame(counts if 0 in lengths else [], module.COUNTS))
     row = collocations(spark.createDataFrame([], "lang string, text string")).first()
     assert row.score == 10**6 * big * big // ((2 * big + 1) * (big + 1))
