@@ -35,6 +35,9 @@ def read_topic(
     With ``kafka_servers`` the broker is read; otherwise the landed message files under
     ``landed_dir`` matching ``landed_glob`` are. ``streaming=False`` gives the same rows as a
     batch frame, for backfills.
+
+    ``max_files_per_trigger`` limits how many landed files a micro-batch of a stream takes in, so a
+    catch-up proceeds in steps. Without it, the session's setting ``spark.reelstat.maxFilesPerTrigger`` does.
     """
     if kafka_servers:
         src = spark.readStream if streaming else spark.read
@@ -50,8 +53,9 @@ def read_topic(
         raise ValueError("either kafka_servers or landed_dir is required")
     if streaming:
         reader = spark.readStream.schema(schemas.MESSAGE).option("pathGlobFilter", landed_glob)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        most = max_files_per_trigger or spark.conf.get("spark.reelstat.maxFilesPerTrigger", None)
+        if most:
+            reader = reader.option("maxFilesPerTrigger", most)
     else:
         reader = spark.read.schema(schemas.MESSAGE).option("pathGlobFilter", landed_glob)
     frame = reader.parquet(landed_dir)

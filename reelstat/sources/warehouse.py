@@ -8,8 +8,7 @@ Two interchangeable back ends share one interface:
 
 Micro-batch sinks must survive replays: Structured Streaming re-runs the last batch after a
 failure, with the same batch id. ``append_batch`` therefore replaces whatever an earlier
-attempt of the same batch wrote, and ``merge`` takes only combinations that a batch changes
-once, however often it is merged. Batches are told apart by the id of their query, which its
+attempt of the same batch wrote. Batches are told apart by the id of their query, which its
 checkpoint keeps, so a query with a new checkpoint adds to a table instead of replacing rows.
 """
 
@@ -24,7 +23,6 @@ from pyspark.sql import types as T
 
 STREAM_COL = "stream_id"
 BATCH_COL = "batch_id"
-VERSION_COL = "version"
 
 
 def stream_id(batch: DataFrame) -> str:
@@ -44,9 +42,8 @@ def _children(spark: SparkSession, path: str) -> list[str]:
 class LakeWarehouse:
     """Warehouse tables as Parquet folders under ``root``. Every table has one writer at a time."""
 
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self._written: dict[str, list[str]] = {}
+    def __init__(self, root: str, fold_every: int = 50):
+        self.root, self.fold_every = root.rstrip("/"), fold_every
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -57,12 +54,17 @@ class LakeWarehouse:
         df.write.mode("overwrite").parquet(self.path(table))
 
     def read(self, spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """The table's rows. With ``schema``, a table that has no rows yet is empty."""
+        """The table's rows. With ``schema`` it is one that batches are appended to: those still being
+        written are left out, and before the first the table is empty."""
         if schema is None:
             return spark.read.parquet(self.path(table)).drop(STREAM_COL, BATCH_COL)
-        if not _children(spark, self.path(table)):
+        return self._read_batches(spark, table, schema, self._batches(spark, table).values())
+
+    def _read_batches(self, spark: SparkSession, table: str, schema: T.StructType, paths: Iterable[str]) -> DataFrame:
+        paths = list(paths)
+        if not paths:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
+        return spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths).select(*schema.fieldNames())
 
     # -- idempotent appends ------------------------------------------------------------
     def append_batch(self, df: DataFrame, table: str, batch_id: int, partition_by: Iterable[str] = ()) -> None:
@@ -70,50 +72,40 @@ class LakeWarehouse:
         path = f"{self.path(table)}/{STREAM_COL}={stream_id(df)}/{BATCH_COL}={batch_id}"
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
+    def _batches(self, spark: SparkSession, table: str) -> dict[tuple[str, range], str]:
+        """Folders of complete batches, by stream and the batch ids they hold. Where several batches
+        were folded into one, only that one."""
+        found = {}
+        for stream in _children(spark, self.path(table)):
+            for name in _children(spark, f"{self.path(table)}/{stream}") if stream.startswith(f"{STREAM_COL}=") else ():
+                path = f"{self.path(table)}/{stream}/{name}"
+                if name.startswith(f"{BATCH_COL}=") and "_SUCCESS" in _children(spark, path):
+                    first, _, last = name.partition("=")[2].partition("-")
+                    found[stream.partition("=")[2], range(int(first), int(last or first) + 1)] = path
+        folded = {(stream, i) for stream, ids in found if len(ids) > 1 for i in ids}
+        return {(stream, ids): path for (stream, ids), path in found.items() if len(ids) > 1 or (stream, ids[0]) not in folded}
+
     def other_batches(self, batch: DataFrame, table: str, batch_id: int, schema: T.StructType) -> DataFrame:
         """Rows that every batch but this one has appended."""
-        spark = batch.sparkSession
-        if not _children(spark, self.path(table)):
-            return spark.createDataFrame([], schema)
-        tags = T.StructType([*schema.fields, T.StructField(STREAM_COL, T.StringType()), T.StructField(BATCH_COL, T.LongType())])
-        rows = spark.read.schema(tags).parquet(self.path(table))
-        return rows.where((F.col(STREAM_COL) != stream_id(batch)) | (F.col(BATCH_COL) != batch_id)).select(*schema.fieldNames())
-
-    # -- versions ------------------------------------------------------------------------
-    def _versions(self, spark: SparkSession, table: str, complete: bool = True) -> list[int]:
-        prefix = f"{VERSION_COL}="
-        names = [n for n in _children(spark, self.path(table)) if n.startswith(prefix)]
-        if complete:
-            names = [n for n in names if "_SUCCESS" in _children(spark, f"{self.path(table)}/{n}")]
-        return sorted(int(n[len(prefix):]) for n in names)
-
-    def read_version(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-        """The latest complete version; empty before the first."""
-        versions = self._versions(spark, table)
-        if not versions:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(f"{self.path(table)}/{VERSION_COL}={versions[-1]}")
-
-    def write_version(self, df: DataFrame, table: str) -> None:
-        """Replace the table by a new version, which readers see once it is complete. Of the
-        versions that this object wrote, the last two stay, for readers still at work on one."""
-        spark = df.sparkSession
-        path = f"{self.path(table)}/{VERSION_COL}={max(self._versions(spark, table, complete=False), default=-1) + 1}"
-        df.write.parquet(path)
-        written = self._written.setdefault(table, [])
-        written.append(path)
-        while len(written) > 2:
-            old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written.pop(0))
-            old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
-
-    def merge(self, batch: DataFrame, table: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert a micro-batch: the table becomes ``combine`` of its own rows and the batch's.
-
-        ``combine`` keeps the columns and must be unmoved by repeated rows, as the greatest row
-        per key is; then neither replays nor the order of batches change the table.
+        spark, own = batch.sparkSession, stream_id(batch)
+        paths = [path for (stream, ids), path in self._batches(spark, table).items() if stream != own or batch_id not in ids]
+        return self._read_batches(spark, table, schema, paths)
+
+    def append_part(self, part: DataFrame, table: str, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Append what one micro-batch adds to a table whose reader applies ``combine`` to all rows.
+
+        ``combine`` adds rows up by key and keeps the columns, so it can be applied in steps. Every
+        ``fold_every`` batches are combined into one folder, which stands for them from then on;
+        older folders are never written again.
         """
-        current = self.read_version(batch.sparkSession, table, batch.schema)
-        self.write_version(combine(current.unionByName(batch)), table)
+        self.append_batch(part, table, batch_id)
+        first = batch_id + 1 - self.fold_every
+        if self.fold_every > 1 and first >= 0 and (batch_id + 1) % self.fold_every == 0:
+            folder = f"{self.path(table)}/{STREAM_COL}={stream_id(part)}"
+            paths = [f"{folder}/{BATCH_COL}={i}" for i in range(first, batch_id + 1)]
+            there = [path for path in paths if "_SUCCESS" in _children(part.sparkSession, path)]
+            rows = combine(self._read_batches(part.sparkSession, table, part.schema, there))
+            rows.write.mode("overwrite").parquet(f"{folder}/{BATCH_COL}={first}-{batch_id}")
 
 
 class JdbcWarehouse:

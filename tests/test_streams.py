@@ -89,28 +89,41 @@ def test_failed_sink_fails_query_and_restart_completes_once(spark, topic_dir, sc
     assert spark_bag(wh.read(spark, "cleaned_videos", rows.schema)) == expected
 
 
-def test_merge_over_several_batches_equals_batch_merge(spark, topic_dir, scratch_dir):
-    wh = LakeWarehouse(os.path.join(scratch_dir, "wh"))
+def test_parts_of_several_batches_equal_one_batch(spark, topic_dir, scratch_dir):
+    wh = LakeWarehouse(os.path.join(scratch_dir, "wh"), fold_every=2)
+    add = lambda df, b: wh.append_part(messages.latest_stats(df), "latest", b, messages.latest_stats)
     rows = messages.timed_engagement_rows(_stream(spark, topic_dir))
-    start_stream(rows, StreamSettings(os.path.join(scratch_dir, "ck")), batch_fn=lambda df, b: wh.merge(df, "latest", messages.latest_stats))
+    start_stream(rows, StreamSettings(os.path.join(scratch_dir, "ck")), batch_fn=add)
     batch_rows = messages.timed_engagement_rows(_batch(spark, topic_dir))
     expected = spark_bag(messages.latest_stats(batch_rows))
-    assert spark_bag(wh.read_version(spark, "latest", rows.schema)) == expected
-    # merging rows again changes nothing, and old versions are gone
-    wh.merge(batch_rows.where("partition = 0"), "latest", messages.latest_stats)
-    assert spark_bag(wh.read_version(spark, "latest", rows.schema)) == expected
-    assert len(wh._versions(spark, "latest")) == 2
-
-
-def test_readers_ignore_a_version_still_being_written(spark, scratch_dir):
+    current = lambda: messages.latest_stats(wh.read(spark, "latest", rows.schema))
+    assert spark_bag(current()) == expected
+    assert sorted((ids[0], ids[-1]) for _, ids in wh._batches(spark, "latest")) == [(0, 1), (2, 3)]
+    # adding rows again changes nothing, nor does a replay of the batch that ends a fold
+    for batch_id in (0, 1, 1):
+        add(batch_rows.where("partition = 0"), batch_id)
+    assert spark_bag(current()) == expected
+
+
+def test_a_batch_writes_only_its_own_keys(spark, scratch_dir):
+    wh = LakeWarehouse(os.path.join(scratch_dir, "wh"), fold_every=3)
+    total = lambda df: df.groupBy("k").agg(F.sum("n").alias("n"))
+    for batch_id, keys in enumerate([["a", "a", "b"], ["c"], [], ["b"], ["b"]]):
+        rows = spark.createDataFrame([(k, 1) for k in keys], "k string, n bigint")
+        for _ in range(2):  # the second time is a replay
+            wh.append_part(total(rows), "t", batch_id, total)
+        written = spark.read.schema("k string").parquet(f"{wh.path('t')}/stream_id=none/batch_id={batch_id}")
+        assert {r.k for r in written.collect()} == set(keys)
+    assert spark_bag(total(wh.read(spark, "t", rows.schema))) == [("a", 2), ("b", 3), ("c", 1)]
+
+
+def test_readers_ignore_a_batch_still_being_written(spark, scratch_dir):
     wh = LakeWarehouse(os.path.join(scratch_dir, "wh"))
     one = spark.createDataFrame([("v1", 1)], "video_id string, views int")
-    assert wh.read_version(spark, "t", one.schema).count() == 0
-    wh.write_version(one, "t")
-    os.makedirs(f"{wh.path('t')}/version=1")
-    assert spark_bag(wh.read_version(spark, "t", one.schema)) == [("v1", 1)]
-    wh.write_version(one.union(one), "t")
-    assert wh.read_version(spark, "t", one.schema).count() == 2
+    assert wh.read(spark, "t", one.schema).count() == 0
+    wh.append_batch(one, "t", 0)
+    shutil.copytree(f"{wh.path('t')}/stream_id=none/batch_id=0", f"{wh.path('t')}/stream_id=none/batch_id=1", ignore=shutil.ignore_patterns("*SUCCESS*"))
+    assert spark_bag(wh.read(spark, "t", one.schema)) == [("v1", 1)]
 
 
 def test_a_new_checkpoint_adds_to_the_table(spark, topic_dir, scratch_dir):
