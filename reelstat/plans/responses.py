@@ -8,7 +8,7 @@ count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat import schemas
@@ -159,3 +159,24 @@ def search_query_stats(responses: DataFrame) -> DataFrame:
 
 def run_search_query_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_query_stats(read_table(spark, tables_dir, "api_responses"))
+
+
+def related_videos(responses: DataFrame, most: int = 10) -> DataFrame:
+    """For every video found by a search, the videos that the same responses return most often.
+
+    ``similarity`` is the share of the responses with either video that have both. A response holds
+    one page of hits, so its pairs are few.
+    """
+    found = hits(responses).where("video_id IS NOT NULL").select("response_id", "video_id").distinct()
+    counts = found.groupBy("video_id").agg(F.count(F.lit(1)).alias("n"))
+    others = found.withColumnRenamed("video_id", "related_id")
+    shared = found.join(others, "response_id").where("video_id <> related_id").groupBy("video_id", "related_id").agg(F.count(F.lit(1)).alias("shared"))
+    counted = shared.join(counts, "video_id").join(counts.select(F.col("video_id").alias("related_id"), F.col("n").alias("_other")), "related_id")
+    scored = counted.withColumn("similarity", F.col("shared") / (F.col("n") + F.col("_other") - F.col("shared")))
+    order = Window.partitionBy("video_id").orderBy(F.desc("shared"), F.desc("similarity"), "related_id")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return ranked.select("video_id", "rank", "related_id", "shared", "similarity")
+
+
+def run_related_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return related_videos(read_table(spark, tables_dir, "api_responses"))

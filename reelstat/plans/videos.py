@@ -7,13 +7,16 @@ Nothing is deduplicated unless a job says so: a record landed twice counts twice
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelstat import schemas
 from reelstat.functions import (
     decimal_or_null,
+    decode_utf8,
     engagement_rate,
+    json_objects,
     to_count,
     to_long_count,
     utc_day,
@@ -352,3 +355,46 @@ def run_publish_video_records(spark: SparkSession, tables_dir: str, topic_dir: s
     write_topic(search_messages(read_table(spark, tables_dir, "video_stats")), landed_dir=topic_dir)
     published = spark.read.parquet(topic_dir).where(F.col("topic") == SEARCH_TOPIC)
     return published.select("key", F.col("value").cast("string").alias("value"))
+
+
+# --- landed and published records ---------------------------------------------------------------
+
+def landed_published_differences(landed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Records whose number of copies differs between the raw zone and the topic, with both numbers.
+
+    Records are equal if all seven fields are, NULL equal to NULL. Both sides are added up in one
+    pass, so equal records meet only as counts. Messages that hold no JSON object are no records.
+    """
+    columns = schemas.SEARCH_RECORD_TIMED.fieldNames()
+    as_text = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    sent = messages.select(F.inline(json_objects(decode_utf8("value"), as_text))).withColumn("fetched_at", F.col("fetched_at").try_cast("timestamp"))
+    side = lambda rows, name: rows.select(*columns, *[F.lit(int(name == n)).cast("bigint").alias(n) for n in ("landed", "published")])
+    both = side(landed, "landed").unionByName(side(sent, "published"))
+    return both.groupBy(*columns).agg(F.sum("landed").alias("landed"), F.sum("published").alias("published")).where("landed <> published")
+
+
+# --- names over time ----------------------------------------------------------------------------
+
+def video_name_history(records: DataFrame) -> DataFrame:
+    """Under which title and channel name each video was known at any time, as periods without gaps.
+
+    Repeated names are dropped within each day first, so a video with very many records has only
+    its changes put in order at the end.
+    """
+    named = records.dropna(subset=["video_id", "title", "author"])
+    names = named.groupBy("video_id", "fetched_at").agg(F.max(F.struct("title", "author")).alias("name"))
+
+    def changes(rows: DataFrame, *keys) -> DataFrame:
+        before = F.lag("name").over(Window.partitionBy("video_id", *keys).orderBy("fetched_at"))
+        return rows.withColumn("_before", before).where(~F.col("name").eqNullSafe(F.col("_before"))).drop("_before")
+
+    periods = changes(changes(names, utc_day("fetched_at")))
+    until = F.lead("fetched_at").over(Window.partitionBy("video_id").orderBy("fetched_at"))
+    return periods.select("video_id", "name.title", "name.author", F.col("fetched_at").alias("valid_from"), until.alias("valid_to"))
+
+
+def run_video_name_history(spark: SparkSession, tables_dir: str, warehouse=None) -> DataFrame:
+    """Replace warehouse table ``video_names``."""
+    warehouse = warehouse or LakeWarehouse(f"{run_folder(spark, 'video_name_history')}/warehouse")
+    warehouse.overwrite(video_name_history(read_table(spark, tables_dir, "video_stats")), "video_names")
+    return warehouse.read(spark, "video_names")
