@@ -85,11 +85,17 @@ class LakeWarehouse:
         folded = {(stream, i) for stream, ids in found if len(ids) > 1 for i in ids}
         return {(stream, ids): path for (stream, ids), path in found.items() if len(ids) > 1 or (stream, ids[0]) not in folded}
 
-    def other_batches(self, batch: DataFrame, table: str, batch_id: int, schema: T.StructType) -> DataFrame:
-        """Rows that every batch but this one has appended."""
+    def read_batch(self, batch: DataFrame, table: str, batch_id: int) -> DataFrame:
+        """The rows that this batch has appended, with its columns."""
+        path = self._batches(batch.sparkSession, table)[stream_id(batch), range(batch_id, batch_id + 1)]
+        return self._read_batches(batch.sparkSession, table, batch.schema, [path])
+
+    def other_batches(self, batch: DataFrame, table: str, batch_id: int, schema: T.StructType, before: bool = False) -> DataFrame:
+        """Rows that every batch but this one has appended; with ``before``, only earlier ones of its stream."""
         spark, own = batch.sparkSession, stream_id(batch)
-        paths = [path for (stream, ids), path in self._batches(spark, table).items() if stream != own or batch_id not in ids]
-        return self._read_batches(spark, table, schema, paths)
+        batches = self._batches(spark, table).items()
+        wanted = (lambda s, ids: s == own and ids[-1] < batch_id) if before else (lambda s, ids: s != own or batch_id not in ids)
+        return self._read_batches(spark, table, schema, [path for (stream, ids), path in batches if wanted(stream, ids)])
 
     def append_part(self, part: DataFrame, table: str, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Append what one micro-batch adds to a table whose reader applies ``combine`` to all rows.
