@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import corpus_pipeline
 import numpy as np
@@ -58,6 +59,50 @@ def test_short_blocks_of_an_article_stay(around):
     assert table_last.endswith("name5\nval5a\nval5b") and table_last.count("val") == 12
 
 
+COMMENTS = "<div id='comments'><p>" + "A reader wrote this. " * 40 + "</div>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><form action='/' id='aspnetForm'><nav>Menu</nav><h1>T</h1><p>%s</p></form></body>",
+        "<body><form><div><article><h1>T</h1><p>%s</p></article></div></form></body>",
+        "<body><nav><a href='/'>Home</a> <a href='/x'>News</a><h1>T</h1><p>%s</p></body>",
+        "<nav><ul><li><a href='/'>Home</a></ul><article><h1>T</h1><p>%s</p></article>",
+        "<body><main><div class='widget-container'><h1>T</h1><p>%s</p></div></main></body>",
+        "<body><article><div class='social-wrap'><h1 class='header'>T</h1><p class='share-price'>%s</p></div></article></body>",
+    ],
+)
+def test_articles_in_odd_layouts_stay(page):
+    text = "A sentence of the article. " * 20
+    for end in ("</form></body>", "</body>", "</article>"):
+        if page.endswith(end):
+            page = page.removesuffix(end) + COMMENTS + end
+            break
+    assert html_text.main_text(page % text) == "T\n" + text.strip()
+
+
+def test_named_sections_and_headings_of_an_article_stay():
+    text = "A sentence of the article. " * 20
+    parts = ["<section id='discussion'><h2 class='header'>D</h2><p>%s</section>", "<section class='related-work'><p>%s</section>", "<p class='share-price'>%s</p>"]
+    gone = "<section class='comments'><p>%s</section><div class='share-buttons'>%s</div><p class='ad'>%s</p>".replace("%s", "Not the article. " * 9)
+    page = "<article><h1>T</h1>" + "".join(part % text for part in parts) + gone + "</article>" + COMMENTS
+    assert html_text.main_text(page) == "\n".join(["T", "D", *[text.strip()] * 3])
+    form = "<article><h1>T</h1><p>%s</p><form><label>Name</label></form></article>" % text
+    assert html_text.main_text(form) == "T\n" + text.strip() and html_text.main_text("<form>Name <input> Password</form>") == ""
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    def seconds(n):
+        page = "<article><b>" + "<div>x" + "<i>word </b>" * n
+        start = time.process_time()
+        assert html_text.main_text(page).endswith("word")
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(80_000) < 20 * max(seconds(10_000), 0.02)
+
+
 def test_extract_pages_keeps_every_row_and_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>é a</p>", "x"), (1, "<p>é a</p>", "x"), (2, None, None)], "page_id long, html string, n string")
     rows = html_text.extract_pages(pages).collect()
