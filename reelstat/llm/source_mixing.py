@@ -10,6 +10,7 @@ any other.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from functools import reduce
 
@@ -57,7 +58,7 @@ def rake(
 
     ``targets`` holds (category, share) per margin column; shares need not add up to 1. Categories
     without a target get weight 0; NULL is a category. Stops when no margin is scaled by more than
-    ``tolerance``, or after ``most_rounds`` if the targets contradict each other.
+    ``tolerance``, or after ``most_rounds``, with a warning, if the targets contradict each other.
     """
     spark = cells.sparkSession
     folder = run_folder(spark, "raking")
@@ -89,8 +90,10 @@ def rake(
         current.write.parquet(f"{folder}/round_{step}")
         written = spark.read.parquet(f"{folder}/round_{step}")
         current = written.drop("_off")
-        if (written.agg(F.max("_off")).first()[0] or 0) <= tolerance:
-            break
+        off = written.agg(F.max("_off")).first()[0] or 0
+        if off <= tolerance:
+            return current
+    warnings.warn(f"the targets contradict each other: after {most_rounds} rounds a category is still off by {off:.1%}", stacklevel=2)
     return current
 
 
@@ -126,7 +129,7 @@ def sample_to_mix(
     seed: int = 7,
 ) -> DataFrame:
     """Every document with ``n_tokens``, its calibrated ``weight``, the ``probability`` with which
-    it is sampled and whether it is ``kept``.
+    it is sampled and whether it is ``kept``; these replace columns of the same names.
 
     ``margins`` names the columns to balance, each with its targets as for :func:`rake` or the
     power for :func:`tempered_targets`. ``keep`` is the share of tokens to keep: cells too small for
@@ -150,8 +153,9 @@ def sample_to_mix(
     same = reduce(lambda a, b: a & b, [F.col(m).eqNullSafe(F.col(c)) for m, c in names.items()])
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 40)) / float(1 << 40)
     return (
-        sized.join(weights.select("weight", *[F.col(m).alias(c) for m, c in names.items()]), same)
-        .drop(*names.values())
+        sized.join(weights.select(F.col("weight").alias("_weight"), *[F.col(m).alias(c) for m, c in names.items()]), same)
+        .withColumn("weight", F.col("_weight"))
+        .drop("_weight", *names.values())
         .withColumn("probability", F.least(F.col("weight") * scale, F.lit(1.0)))
         .withColumn("kept", draw < F.col("probability"))
     )

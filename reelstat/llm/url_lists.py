@@ -44,7 +44,7 @@ def entries_covering(url: Column) -> Column:
 
 def judge_captures(captures: DataFrame, entries: DataFrame, *, url_col: str = "url", time_col: str = "fetched_at") -> DataFrame:
     """``captures`` with ``lists`` (the lists that covered the URL when it was fetched, sorted),
-    ``entries`` (what on them did) and ``blocked``.
+    ``entries`` (what on them did) and ``blocked``; these replace columns of the same names.
 
     All rows are kept. A capture without a URL or fetch time is covered by nothing. Each pair of
     URL and time is judged once, however often it was captured.
@@ -57,11 +57,11 @@ def judge_captures(captures: DataFrame, entries: DataFrame, *, url_col: str = "u
         .join(intervals, "entry")
         .where(active)
         .groupBy("_url", "_time")
-        .agg(F.array_sort(F.collect_set("list_name")).alias("lists"), F.array_sort(F.collect_set("entry")).alias("entries"))
+        .agg(F.array_sort(F.collect_set("list_name")).alias("_lists"), F.array_sort(F.collect_set("entry")).alias("_entries"))
     )
     none = F.array().cast("array<string>")
     return (
         captures.join(covered, (F.col(url_col) == F.col("_url")) & (F.col(time_col) == F.col("_time")), "left")
-        .drop("_url", "_time")
-        .withColumns({"blocked": F.col("entries").isNotNull(), "lists": F.coalesce("lists", none), "entries": F.coalesce("entries", none)})
+        .withColumns({"blocked": F.col("_entries").isNotNull(), "lists": F.coalesce("_lists", none), "entries": F.coalesce("_entries", none)})
+        .drop("_url", "_time", "_lists", "_entries")
     )

@@ -3,10 +3,12 @@ version in Python on rows that the test builds."""
 
 from __future__ import annotations
 
+import corpus_pipeline
 import datetime as dt
 import hashlib
 import os
 import random
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -247,3 +249,42 @@ def test_every_letter_before_a_mark_has_the_tokenizers_ids():
         whole = [e.ids + [2] for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         ids, lengths = encoder.encode(pa.array(texts))
         assert lengths.tolist() == list(map(len, whole)) and ids.tolist() == [i for x in whole for i in x]
+
+
+def test_columns_named_like_results(spark):
+    docs = spark.createDataFrame([(i, "a word", "web", "en", 5.0, "x") for i in range(9)], "doc_id long, text string, source string, lang string, weight double, kept string")
+    mixed = source_mixing.sample_to_mix(docs, {"source": 1.0}, keep=1.0)
+    assert mixed.where("kept").count() == 9 and mixed.columns.count("weight") == 1
+    assert sorted(map(tuple, corpus_pipeline.mix_sources(spark, docs, "").collect()))[0] == (0, "a word", "web", "en", 5.0, "x")
+    captures = spark.createDataFrame([("https://a.com/x", dt.datetime(2024, 5, 1), 1, "own")], "url string, fetched_at timestamp, entries int, lists string")
+    entries = spark.createDataFrame([("spam", "a.com", "add", dt.datetime(2024, 1, 1))], "list_name string, entry string, action string, listed_at timestamp")
+    row = url_lists.judge_captures(captures, entries).first()
+    assert row.blocked and (row.lists, row.entries) == (["spam"], ["a.com"])
+
+
+def test_contradicting_targets_give_a_warning(spark):
+    cells = spark.createDataFrame([("a", "x", 10), ("b", "y", 10)], "source string, lang string, tokens long")
+    share = lambda column, rows: spark.createDataFrame(rows, f"{column} string, share double")
+    with pytest.warns(UserWarning, match="contradict"):
+        source_mixing.rake(cells, {"source": share("source", [("a", 0.9), ("b", 0.1)]), "lang": share("lang", [("x", 0.1), ("y", 0.9)])}, most_rounds=2)
+
+
+def test_pipeline_stages(spark, scratch_dir):
+    """Made up: exact and near copies, a benchmark passage and clean texts go through every stage in turn."""
+    rng = random.Random(1)
+    clean = {i: " ".join(rng.choices(["the", "and", "thing", "with", "cat", "other", "that", "this", "then", "there"], k=60)) for i in range(1, 9)}
+    passage = " ".join(f"question{i}" for i in range(12))
+    texts = {**clean, 20: clean[1], 21: clean[2] + " more", 30: clean[3][::-1] + " " + passage, 40: None}
+    spark.createDataFrame([(str(1), passage)], "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, t, "en", "web", 1) for i, t in texts.items()], "doc_id long, text string, lang string, source string, extra int")
+    left = lambda frame: {r.doc_id for r in frame.collect()}
+    known = corpus_pipeline.keep_known_languages(spark, docs, scratch_dir)
+    assert left(known) == texts.keys() - {40}
+    single = corpus_pipeline.keep_one_of_near_copies(spark, known, scratch_dir)
+    assert left(single) == clean.keys() | {30}
+    unseen = corpus_pipeline.drop_contaminated(spark, single, scratch_dir)
+    assert left(unseen) == clean.keys() and unseen.columns == docs.columns
+    mixed = corpus_pipeline.mix_sources(spark, unseen, scratch_dir)
+    assert left(mixed) <= clean.keys() and mixed.columns == docs.columns
+    placed = corpus_pipeline.write_tokens(spark, unseen, scratch_dir).orderBy("start").collect()
+    assert [r.doc_id for r in placed] == sorted(clean) and placed[1].start == placed[0].n_tokens
