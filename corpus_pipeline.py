@@ -43,9 +43,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Samples nine tenths of the tokens towards evener shares of sources and languages, with topics
     as they are; mildly, since every step towards even shares costs clean documents."""
-    topics = docs.withColumn("_topic", source_mixing.text_form(F.col("text")))
+    topics = docs.select("doc_id", "text", "source", "lang", source_mixing.text_form(F.col("text")).alias("_topic"), F.struct("*").alias("_document"))
     mixed = source_mixing.sample_to_mix(topics, {"source": 0.9, "lang": 0.9, "_topic": 1.0}, keep=0.9)
-    return mixed.where("kept").select(*docs.columns)
+    return mixed.where("kept").select("_document.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
