@@ -85,14 +85,6 @@ def lower_quantile(
     return hit.select(*groups, F.col(value_col).alias(value_alias), F.col("_n").alias(count_alias))
 
 
-def global_lower_quantile(df: DataFrame, value_col: str, q: float, value_type: str) -> DataFrame:
-    """One row: the lower ``q`` quantile of ``value_col`` (NULL without values) and the count
-    of non-NULL values."""
-    hit = lower_quantile(df, value_col, q).select(F.col("value").cast(value_type).alias("value"), "n")
-    empty = df.sparkSession.createDataFrame([(None, 0)], f"value {value_type}, n bigint")
-    return hit.unionByName(empty).agg(F.max("value").alias("value"), F.max("n").alias("n"))
-
-
 def approx_quantiles(
     df: DataFrame,
     value_col: str,

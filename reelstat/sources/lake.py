@@ -40,10 +40,21 @@ def scan_json_documents(spark: SparkSession, path: str, schema: T.StructType, **
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV files with a header line, standard double-quote quoting and embedded line
-    breaks; white space around values is kept. A declared schema avoids the inference pass; without one, types are inferred."""
-    reader = spark.read.options(header=True, multiLine=True, escape='"', **_KEEP_SPACES)
+def _breaks_inside_fields(spark: SparkSession, path: str) -> bool:
+    """Whether any line has an odd number of quotes, as only a line break inside a quoted field leaves."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool | None = None) -> DataFrame:
+    """Read CSV files with a header line and standard double-quote quoting; white space around values
+    is kept. A declared schema avoids the inference pass; without one, types are inferred.
+
+    A file whose fields hold line breaks has to be read by one task; others are split over many.
+    Unless ``multi_line`` says which it is, one pass over the lines finds out.
+    """
+    if multi_line is None:
+        multi_line = _breaks_inside_fields(spark, path)
+    reader = spark.read.options(header=True, multiLine=multi_line, escape='"', **_KEEP_SPACES)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 

@@ -6,11 +6,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from reelstat import schemas
+from reelstat.plans import listings
 from reelstat.plans.listings import export_listings_csv, read_listings_csv
 from reelstat.plans.posts import read_post_snapshots
-from reelstat.sources import convert_records, export_snapshots, land_raw, read_avro, scan_json
-from tests.conftest import spark_bag
+from reelstat.sources import LakeWarehouse, convert_records, export_snapshots, land_raw, read_avro, scan_csv, scan_json, write_csv
+from tests.conftest import SF01, spark_bag
 
 ODD_TEXT = ['plain', 'with, comma', 'with "quotes"', 'two\nlines', 'emoji 🎸 and 旅行', '  spaced  ', '', None]
 
@@ -70,3 +73,26 @@ def test_snapshots_are_pretty_arrays_one_file_per_page(spark, scratch_dir):
     assert text.lstrip().startswith("[") and text.count("\n") > 3
     back = read_post_snapshots(spark, root)
     assert spark_bag(back) == spark_bag(df.select("created_at", "text", "likes", "retweets"))
+
+
+def test_large_csv_files_are_split_unless_fields_hold_line_breaks(spark, scratch_dir):
+    rows = spark.range(20_000).selectExpr("id", "concat('a \"quoted\", name ', id) AS name")
+    for name, frame in (("flat", rows), ("broken", rows.withColumn("name", F.regexp_replace("name", "name", "\n")))):
+        write_csv(frame.coalesce(1), f"{scratch_dir}/{name}")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        flat, broken = (scan_csv(spark, f"{scratch_dir}/{name}", rows.schema) for name in ("flat", "broken"))
+        assert flat.select(F.spark_partition_id()).distinct().count() > 3
+        assert spark_bag(flat) == spark_bag(rows)
+        assert broken.count() == 20_000 and broken.where("name LIKE '%\n%'").count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_large_properties_from_csv_equal_those_of_the_table(spark, scratch_dir):
+    listings_table = spark.read.parquet(f"{SF01}/listings.parquet")
+    export_listings_csv(listings_table, f"{scratch_dir}/csv")
+    loaded = listings.run_large_properties_from_csv(spark, f"{scratch_dir}/csv", LakeWarehouse(f"{scratch_dir}/wh"))
+    blank = lambda df: df.select([F.nullif(df[c], F.lit("")).alias(c) if t == "string" else df[c] for c, t in df.dtypes])
+    assert spark_bag(blank(loaded)) == spark_bag(blank(listings.large_properties(listings_table))) != []
