@@ -1,13 +1,16 @@
 """Similarity join of documents on the Jaccard similarity of their word n-grams.
 
-Candidates come from a MinHash LSH forest: every document has one MinHash signature per tree, and
-documents whose signatures start alike share a node of that tree. Prefixes start at full length
-and are shortened until pairs at the threshold meet in some tree with the target recall. Every
-candidate pair is then verified on its full n-gram sets.
+Candidates come from a MinHash LSH forest: every document has one MinHash signature per tree, and a
+tree is the prefix trie of its signatures, so documents whose signatures start alike share a node.
+Matching starts with whole signatures, which bring the closest texts together. The least similar
+pair that met tells how far prefixes must be shortened for pairs like it to meet in some tree with
+the target recall, down to the length that pairs at the threshold need; this repeats until no
+shorter prefix is needed. Every candidate pair is verified on its full n-gram sets.
 
 Documents with equal n-gram sets are joined first and go on as one. Nodes with equal members are
-compared once, and a pair that meets in several trees is counted in the first. Comparing happens
-inside a task, which returns a number of links and one connection per document, never the pairs.
+compared once, and a pair that meets several times is compared at its longest prefix, in the first
+tree. Comparing happens inside a task, which returns a number of links and one connection per
+document, never the pairs.
 Large nodes are split into blocks that are compared two by two.
 """
 
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.llm.words import words_of
@@ -41,26 +44,25 @@ def ngram_set(text: str | None, n: int = 5) -> np.ndarray:
     return np.unique(grams)
 
 
-def prefix_length(trees: int, longest: int, threshold: float, recall: float) -> int:
-    """The longest signature prefix with which pairs at the ``threshold`` meet in at least one of
+def prefix_length(trees: int, longest: int, similarity: float, recall: float) -> int:
+    """The longest signature prefix with which pairs of this ``similarity`` meet in at least one of
     the ``trees`` with probability ``recall``."""
     for length in range(longest, 0, -1):
-        if 1 - (1 - threshold**length) ** trees >= recall:
+        if 1 - (1 - similarity**length) ** trees >= recall:
             return length
     raise ValueError("too few trees for this recall")
 
 
 class Forest:
-    """MinHash signatures, cut to the prefixes that identify a document's node in each tree."""
+    """MinHash signatures of ``length`` values for each of several trees."""
 
     def __init__(self, trees: int, length: int, seed: int):
         rng = np.random.default_rng(seed)
-        self.trees, self.length = trees, length
         self.a = rng.integers(0, 1 << 31, (trees * length, 1), np.uint32) * np.uint32(2) + np.uint32(1)
         self.b = rng.integers(0, 1 << 32, (trees * length, 1), np.uint32)
 
-    def nodes(self, grams: np.ndarray) -> np.ndarray:
-        """One 64-bit node identifier per tree, different between trees."""
+    def signature(self, grams: np.ndarray) -> np.ndarray:
+        """The signatures of all trees, one after the other."""
         x = (grams >> np.uint64(32)).astype(np.uint32)
         least = np.full(len(self.a), 0xFFFFFFFF, np.uint32)
         for lo in range(0, len(x), 4096):
@@ -69,18 +71,30 @@ class Forest:
             h *= np.uint32(0x2C1B3C6D)
             h ^= h >> np.uint32(13)
             np.minimum(least, h.min(axis=1), out=least)
-        rows = least.reshape(self.trees, self.length)
-        return np.array([xxhash.xxh3_64_intdigest(r.tobytes(), seed=t) for t, r in enumerate(rows)], np.uint64).view(np.int64)
+        return least.view(np.int32)
 
 
-def links_in_block(
-    sets: list[np.ndarray], nodes: np.ndarray, node: int, threshold: float, side: np.ndarray | None = None
-) -> np.ndarray:
-    """Which documents of a block are similar: a symmetric boolean matrix.
+def trie_nodes(signature: str, trees: int, longest: int, length: int) -> Column:
+    """The node that a document reaches in each tree after ``length`` values of its signature."""
+    prefixes = [F.xxhash64(F.lit(t), F.lit(length), F.slice(signature, t * longest + 1, length)) for t in range(trees)]
+    return F.array(*prefixes)
 
-    Pairs that already meet in an earlier tree than the one of ``node`` are left out. With a
-    ``side`` (0 or 1) per document, so are pairs on the same side.
+
+def first_meetings(nodes: np.ndarray, node: int, deeper: np.ndarray, side: np.ndarray | None = None) -> np.ndarray:
+    """Which documents of a node meet here first: a symmetric boolean matrix.
+
+    ``nodes`` holds each document's nodes per tree, ``deeper`` those at the longer prefixes compared
+    before. With a ``side`` (0 or 1) per document, only pairs across the sides count.
     """
+    new = ~np.eye(len(nodes), dtype=bool) if side is None else side[:, None] != side[None, :]
+    tree = int(np.flatnonzero(nodes[0] == node)[0])
+    for earlier in (*nodes[:, :tree].T, *deeper.T):
+        new &= earlier[:, None] != earlier[None, :]
+    return new
+
+
+def similarities(sets: list[np.ndarray]) -> np.ndarray:
+    """The Jaccard similarity of every two n-gram sets of a block."""
     count = len(sets)
     sizes = np.array([len(s) for s in sets])
     grams, column = np.unique(np.concatenate(sets), return_inverse=True)
@@ -97,15 +111,7 @@ def links_in_block(
         part = np.zeros((count, min(width, int(shared.sum()) - lo)), np.float32)
         part[row[a:b], column[a:b] - lo] = 1
         common += part @ part.T
-    union = sizes[:, None] + sizes[None, :] - common
-    similar = common >= threshold * union - 1e-6
-    np.fill_diagonal(similar, False)
-    if side is not None:
-        similar &= side[:, None] != side[None, :]
-    tree = int(np.flatnonzero(nodes[0] == node)[0])
-    for earlier in nodes[:, :tree].T:
-        similar &= earlier[:, None] != earlier[None, :]
-    return similar
+    return common / (sizes[:, None] + sizes[None, :] - common)
 
 
 def _least_reachable(similar: np.ndarray) -> np.ndarray:
@@ -146,6 +152,64 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
         small.select(F.col("e.a").alias("a"), F.col("e.m").alias("b")).where("a <> b").distinct().write.parquet(f"{folder}/{step}")
 
 
+def _compare_nodes(
+    texts: DataFrame, tries: DataFrame, folder: str, n: int, threshold: float, block_documents: int, broadcast_candidates: int
+) -> None:
+    """Write the links between documents that first meet in the nodes of ``tries``: per document of a
+    block its number of links, one document it is connected with, and the block's least similarity."""
+    spark = texts.sparkSession
+    # nodes with several members, those with the same members once and only if no deeper node has them
+    nodes = (
+        tries.select("doc_id", F.size("deeper").alias("compared"), F.posexplode(F.concat("deeper", "nodes")).alias("place", "node"))
+        .groupBy("node")
+        .agg(
+            F.count("*").alias("size"),
+            F.first(F.struct("place", (F.col("place") >= F.col("compared")).alias("new"))).alias("at"),
+            F.bit_xor(F.xxhash64("doc_id")).alias("x"),
+            F.bit_xor(F.xxhash64(F.lit("second"), "doc_id")).alias("y"),
+        )
+        .where("size > 1")
+        .groupBy("size", "x", "y")
+        .agg(F.min_by("node", "at").alias("node"), F.min_by("at.new", "at").alias("new"))
+        .where("new")
+        .select("node", "size")
+    )
+    tries.select("doc_id", F.explode("nodes").alias("node")).join(nodes, "node").write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    pairs = (
+        members.withColumn("blocks", F.ceil(F.col("size") / block_documents).cast("int"))
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("doc_id", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side"))
+    )
+    candidates = members.select("doc_id").distinct()
+    if candidates.count() <= broadcast_candidates:  # else their texts find them in the join below
+        texts = texts.join(F.broadcast(candidates), "doc_id", "left_semi")
+    placed = texts.join(pairs, "doc_id").join(tries, "doc_id")
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in _groups(frames, ["node", "i", "j"]):
+            if len(group) < 2:
+                continue
+            node, i, j = group[["node", "i", "j"]].iloc[0]
+            side = group["side"].to_numpy() if i != j else None
+            new = first_meetings(np.stack(group["nodes"].to_list()), node, np.stack(group["deeper"].to_list()), side)
+            some = new.any(axis=1)
+            if not some.any():
+                continue
+            group, new = group[some], new[some][:, some]
+            ids = group["doc_id"].to_numpy()
+            near = similarities([ngram_set(t, n) for t in group["text"]])
+            similar = new & (near >= threshold - 1e-6)
+            out = pd.DataFrame({"doc_id": ids, "links": similar @ group["copies"].to_numpy(), "root": ids[_least_reachable(similar)], "least": near[new].min()})
+            kept = out["links"] > 0
+            kept.iloc[0] = True
+            yield out[kept]
+
+    spread = placed.repartition("node", "i", "j").sortWithinPartitions("node", "i", "j", "doc_id")
+    spread.mapInPandas(compare, "doc_id bigint, links bigint, root bigint, least double").write.parquet(f"{folder}/links")
+
+
 def similarity_join(
     documents: DataFrame,
     *,
@@ -172,80 +236,48 @@ def similarity_join(
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "similarity_join")
-    length = prefix_length(trees, longest_prefix, threshold, recall)
+    prefix_length(trees, longest_prefix, threshold, recall)  # raises an error if no length gives this recall
 
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        forest = Forest(trees, length, seed)
+        forest = Forest(trees, longest_prefix, seed)
         for frame in frames:
             sets = [ngram_set(t, n) for t in frame["text"]]
             yield pd.DataFrame(
                 {
                     "doc_id": frame["doc_id"],
                     "set_id": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-                    "nodes": [forest.nodes(s) if len(s) else None for s in sets],
+                    "signature": [forest.signature(s) if len(s) else None for s in sets],
                 }
             )
 
     texts = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    texts.mapInPandas(sketch, "doc_id bigint, set_id binary, nodes array<bigint>").write.parquet(f"{folder}/sketches")
+    texts.mapInPandas(sketch, "doc_id bigint, set_id binary, signature array<int>").write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
 
     # documents with equal n-gram sets go on as the one with the smallest id
     (
         sketches.where("set_id IS NOT NULL")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("nodes").alias("nodes"))
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
         .write.parquet(f"{folder}/distinct")
     )
     distinct = spark.read.parquet(f"{folder}/distinct")
 
-    # nodes with several members, those with the same members once
-    members = distinct.select("doc_id", F.explode("nodes").alias("node"))
-    nodes = (
-        distinct.select("doc_id", F.posexplode("nodes").alias("tree", "node"))
-        .groupBy("node")
-        .agg(
-            F.count("*").alias("size"),
-            F.first("tree").alias("tree"),
-            F.bit_xor(F.xxhash64("doc_id")).alias("x"),
-            F.bit_xor(F.xxhash64(F.lit("second"), "doc_id")).alias("y"),
+    links, lengths, least = None, [], 1.0
+    while not lengths or prefix_length(trees, longest_prefix, least, recall) < lengths[-1]:
+        lengths.append(prefix_length(trees, longest_prefix, least, recall))
+        at = f"{folder}/prefixes_{lengths[-1]}"
+        tries = distinct.select(
+            "doc_id",
+            "copies",
+            trie_nodes("signature", trees, longest_prefix, lengths[-1]).alias("nodes"),
+            F.concat(F.array().cast("array<bigint>"), *(trie_nodes("signature", trees, longest_prefix, k) for k in lengths[:-1])).alias("deeper"),
         )
-        .where("size > 1")
-        .groupBy("size", "x", "y")
-        .agg(F.min_by("node", "tree").alias("node"))
-        .select("node", "size")
-    )
-    members.join(nodes, "node").write.parquet(f"{folder}/members")
-    blocks = F.ceil(F.col("size") / block_documents).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    pairs = (
-        spark.read.parquet(f"{folder}/members")
-        .withColumn("blocks", blocks)
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side"))
-    )
-    candidates = spark.read.parquet(f"{folder}/members").select("doc_id").distinct()
-    if candidates.count() <= broadcast_candidates:  # else their texts find them in the join below
-        texts = texts.join(F.broadcast(candidates), "doc_id", "left_semi")
-    placed = texts.join(pairs, "doc_id").join(distinct.select("doc_id", "copies", "nodes"), "doc_id")
-
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in _groups(frames, ["node", "i", "j"]):
-            if len(group) < 2:
-                continue
-            ids = group["doc_id"].to_numpy()
-            node, i, j = group[["node", "i", "j"]].iloc[0]
-            side = group["side"].to_numpy() if i != j else None
-            similar = links_in_block([ngram_set(t, n) for t in group["text"]], np.stack(group["nodes"].to_list()), node, threshold, side)
-            links = similar @ group["copies"].to_numpy()
-            found = links > 0
-            if found.any():
-                yield pd.DataFrame({"doc_id": ids, "links": links, "root": ids[_least_reachable(similar)]})[found]
-
-    spread = placed.repartition("node", "i", "j").sortWithinPartitions("node", "i", "j", "doc_id")
-    spread.mapInPandas(compare, "doc_id bigint, links bigint, root bigint").write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
+        _compare_nodes(texts, tries, at, n, threshold, block_documents, broadcast_candidates)
+        found = spark.read.parquet(f"{at}/links")
+        links = found if links is None else links.unionByName(found)
+        # where nothing met, nothing tells that pairs at the threshold are absent
+        least = max(threshold, links.agg(F.min("least")).first()[0] or threshold)
     classes = connected_components(links.select(F.col("doc_id").alias("a"), F.col("root").alias("b")), f"{folder}/components")
     counts = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
     sets = (

@@ -8,7 +8,6 @@ import datetime as dt
 import hashlib
 import os
 import random
-import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -82,6 +81,25 @@ def test_prefixes_shorten_until_the_recall_is_met():
         jaccard_join.prefix_length(2, 8, 0.5, 0.9999)
 
 
+def test_prefixes_are_as_short_as_the_texts_that_met_need(spark, scratch_dir, monkeypatch):
+    rng = random.Random(5)
+    lengths = []
+    compare = jaccard_join._compare_nodes
+    monkeypatch.setattr(jaccard_join, "_compare_nodes", lambda texts, tries, folder, *a: (lengths.append(int(folder.rsplit("_")[-1])), compare(texts, tries, folder, *a)))
+
+    def searched(most_edits):
+        lengths.clear()
+        base = [sentence(rng, 400) for _ in range(5)]
+        rows = list(enumerate(" ".join(edited(rng, b, e)) for b in base for e in range(most_edits)))
+        found = jaccard_join.similarity_join(spark.createDataFrame(rows, DOCS)).collect()
+        assert {r.doc_id: (r.class_id, r.n_links) for r in found} == plain_join(rows)
+        return list(lengths)
+
+    assert searched(2) == [8]  # closest texts only: whole signatures do
+    assert searched(9)[-1] == 5  # some near the threshold
+    assert searched(1) == [8, 5]  # nothing met, so links at the threshold are still possible
+
+
 def test_connected_components_of_a_long_chain(spark, scratch_dir):
     chain = [(i, i + 1) for i in range(40)] + [(100, 101), (102, 101), (200, 200)]
     found = jaccard_join.connected_components(spark.createDataFrame(chain, "a long, b long"), f"{scratch_dir}/c")
