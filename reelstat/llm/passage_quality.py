@@ -1,7 +1,7 @@
 """Text quality from attention over passages.
 
-A document is a bag of passages and only the document has a label. Every passage is encoded by how
-its characters follow each other, a gated attention network learns from the document labels which
+A document is a bag of passages and only the document has a label. Every passage is encoded by its
+groups of letters and by how kinds of characters follow each other, a gated attention network learns from the document labels which
 passages matter, and the score is read off the attention-weighted passage representation. One
 junk passage can thus decide about a document, whatever surrounds it.
 """
@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 #: then every ASCII punctuation mark on its own.
 _KINDS = 7
 _CLASSES = _KINDS + len(string.punctuation)
-FEATURES = _CLASSES + (_KINDS + 1) ** 2 + 2
+_PAIRS = (_KINDS + 1) ** 2
+#: Groups of three letters are counted in this many buckets.
+_GROUPS = 256
+FEATURES = _CLASSES + _PAIRS + _GROUPS + 2
 
 
 def _class_of(code: int) -> int:
@@ -32,31 +35,47 @@ def _class_of(code: int) -> int:
 
 
 _TABLE = np.array([_class_of(c) for c in range(0x3000)], np.int64)
+_IS_LETTER = np.isin(np.arange(_CLASSES), [2, 3, 5])
+_LOWER = np.array([ord(chr(c).lower()[0]) for c in range(len(_TABLE))], np.uint32)
 
 
-def encode_passages(text: str | None, passage_chars: int = 1000, most_passages: int = 64) -> np.ndarray:
-    """One feature row per passage of the whole text: frequencies of character classes and of
-    pairs of neighbouring kinds, the share of repeated words, and the mean word length.
+def encode_passages(text: str | None, passage_chars: int = 1000, block: int = 256) -> Iterator[np.ndarray]:
+    """One feature row per passage of the whole text, in blocks of up to ``block`` passages:
+    frequencies of character classes, of pairs of neighbouring kinds and of groups of three
+    letters, the share of repeated words, and the mean word length.
 
-    Passages have ``passage_chars`` characters; a text with more than ``most_passages`` of them
-    is cut into that many longer ones. NULL and empty texts have one passage of zeros.
+    Passages have ``passage_chars`` characters in texts of any length; the last one takes in a rest
+    of less than half a passage. NULL and empty texts have one passage of zeros.
     """
     text = text or ""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-    size = max(passage_chars, -(-len(codes) // most_passages))
-    count = max(1, round(len(codes) / size))
+    count = max(1, round(len(text) / passage_chars))
+    for lo in range(0, count, block):
+        hi = min(count, lo + block)
+        yield _features(text[lo * passage_chars : hi * passage_chars if hi < count else None], hi - lo, passage_chars)
+
+
+def _features(text: str, count: int, size: int) -> np.ndarray:
     out = np.zeros((count, FEATURES), np.float32)
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
     if not len(codes):
         return out
     passage = np.minimum(np.arange(len(codes)) // size, count - 1)
-    kind = _TABLE[np.minimum(codes, len(_TABLE) - 1)]
-    kind[codes >= len(_TABLE)] = 5
-    lengths = np.bincount(passage, minlength=count)[:, None]
-    out[:, :_CLASSES] = np.bincount(passage * _CLASSES + kind, minlength=count * _CLASSES).reshape(count, -1) / lengths
+    known = np.minimum(codes, len(_TABLE) - 1)
+    kind = np.where(codes < len(_TABLE), _TABLE[known], 5)
+    letter = np.where(codes < len(_TABLE), _LOWER[known], codes)
     rough = np.minimum(kind, _KINDS)
-    pair = passage[1:] * (_KINDS + 1) ** 2 + rough[:-1] * (_KINDS + 1) + rough[1:]
-    pairs = np.bincount(pair, minlength=count * (_KINDS + 1) ** 2).reshape(count, -1)
-    out[:, _CLASSES:-2] = pairs / lengths
+    alpha = _IS_LETTER[kind]
+    whole = passage[1:] == passage[:-1]
+    groups = np.flatnonzero(alpha[2:] & alpha[1:-1] & alpha[:-2] & whole[1:] & whole[:-1])
+    hashed = (letter[groups] * np.uint32(0x9E3779B1) ^ letter[groups + 1] * np.uint32(0x85EBCA77) ^ letter[groups + 2] * np.uint32(0xC2B2AE3D)) >> np.uint32(16)
+
+    def shares(rows: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
+        return np.bincount(rows * width + values, minlength=count * width).reshape(count, -1) / lengths
+
+    lengths = np.bincount(passage, minlength=count)[:, None]
+    out[:, :_CLASSES] = shares(passage, kind, _CLASSES)
+    out[:, _CLASSES : _CLASSES + _PAIRS] = shares(passage[1:][whole], (rough[:-1] * (_KINDS + 1) + rough[1:])[whole], _PAIRS)
+    out[:, _CLASSES + _PAIRS : -2] = shares(passage[groups], (hashed % _GROUPS).astype(np.int64), _GROUPS)
     for i in range(count):
         words = text[i * size : (i + 1) * size if i < count - 1 else None].split()
         if words:
@@ -71,14 +90,20 @@ class QualityModel:
 
     weights: dict[str, np.ndarray]
 
-    def scores(self, passages: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Scores of documents whose passages begin at the rows ``starts``."""
-        return _forward(self.weights, passages, starts)["score"]
+    def scores(self, texts: list[str | None]) -> np.ndarray:
+        """Scores of whole texts. Of a long text only the encoded passages are held at once."""
+        bags = [[_encode(self.weights, x) for x in encode_passages(t)] for t in texts]
+        starts = np.cumsum([0] + [sum(map(len, b)) for b in bags[:-1]])
+        return _attend(self.weights, np.concatenate([x for b in bags for x in b]), starts)["score"]
+
+
+def _encode(w: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    return np.tanh((x - w["mean"]) / w["spread"] @ w["encode"] + w["encode_bias"])
 
 
-def _forward(w: dict[str, np.ndarray], x: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
-    doc = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(x))))
-    hidden = np.tanh((x - w["mean"]) / w["spread"] @ w["encode"] + w["encode_bias"])
+def _attend(w: dict[str, np.ndarray], hidden: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
+    """Attention over encoded passages and the scores of documents that begin at the rows ``starts``."""
+    doc = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(hidden))))
     view, gate = np.tanh(hidden @ w["view"]), 1 / (1 + np.exp(-(hidden @ w["gate"])))
     logit = (view * gate) @ w["attend"]
     weight = np.exp(logit - np.maximum.reduceat(logit, starts)[doc])
@@ -89,7 +114,7 @@ def _forward(w: dict[str, np.ndarray], x: np.ndarray, starts: np.ndarray) -> dic
 
 
 def _gradients(w: dict[str, np.ndarray], x: np.ndarray, starts: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
-    f = _forward(w, x, starts)
+    f = _attend(w, _encode(w, x), starts)
     error = (f["score"] - y) / len(y)
     to_bag = error[:, None] * w["out"]
     to_weight = (to_bag[f["doc"]] * f["hidden"]).sum(1)
@@ -154,8 +179,10 @@ def learn_quality(
     text_col: str = "text",
     label_col: str = "quality",
     most_documents: int = 10_000,
+    most_passages: int = 32,
 ) -> QualityModel:
-    """Learn from up to ``most_documents`` labelled documents, picked by a hash of their id.
+    """Learn from up to ``most_documents`` labelled documents, picked by a hash of their id, and from
+    up to ``most_passages`` of each, spread evenly over the text.
 
     Labels other than 0 and 1, and labels without a document, are ignored. The texts are encoded
     where they lie; the driver gets the passage features of the picked documents only.
@@ -169,7 +196,8 @@ def learn_quality(
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: encode_passages(t).astype(np.float16).tobytes(), na_action=None)
+        bags = (np.concatenate([x.astype(np.float16) for x in encode_passages(t)]) for t in texts)
+        return pd.Series([b[:: -(-len(b) // most_passages)].tobytes() for b in bags], dtype=object)
 
     texts = documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     # most_documents rows of two numbers, so small enough to broadcast
@@ -186,11 +214,7 @@ def score_quality(documents: DataFrame, model: QualityModel, *, text_col: str =
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            out = []
-            for lo in range(0, len(texts), 256):
-                bags = [encode_passages(t) for t in texts.iloc[lo : lo + 256]]
-                starts = np.cumsum([0] + [len(b) for b in bags[:-1]])
-                out.append(model.scores(np.concatenate(bags), starts))
-            yield pd.Series(np.concatenate(out) if out else np.empty(0))
+            parts = [model.scores(texts.iloc[lo : lo + 256].to_list()) for lo in range(0, len(texts), 256)]
+            yield pd.Series(np.concatenate(parts) if parts else np.empty(0))
 
     return documents.withColumn(score_col, score(F.col(text_col)))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import corpus_pipeline
 import hashlib
+import random
 import time
 
-import corpus_pipeline
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -164,7 +165,7 @@ def test_quality_gradients_match_differences():
     x, starts, y = rng.random((7, passage_quality.FEATURES)), np.array([0, 2, 3]), np.array([1.0, 0.0, 1.0])
     model = passage_quality.fit_bags(np.split(x.astype(np.float32), [2, 3]), y, hidden=4, epochs=1)
     w = {k: np.array(v, np.float64) for k, v in model.weights.items()}
-    loss = lambda: -np.mean(np.log(np.where(y == 1, (s := passage_quality._forward(w, x, starts)["score"]), 1 - s)))
+    loss = lambda: -np.mean(np.log(np.where(y == 1, (s := passage_quality._attend(w, passage_quality._encode(w, x), starts)["score"]), 1 - s)))
     for name, grad in passage_quality._gradients(w, x, starts, y).items():
         at = np.unravel_index(np.argmax(np.abs(grad)), np.shape(grad))
         kept = w[name][at]
@@ -175,6 +176,25 @@ def test_quality_gradients_match_differences():
         w[name][at] = kept
 
 
+def test_quality_tells_words_from_nonsense_of_the_same_shape():
+    rng = random.Random(4)
+    words = "the river ran under old stone bridges while people walked home from market with bread and apples".split()
+    swapped = str.maketrans("abcdefghijklmnopqrstuvwxyz", "qwertyuiopasdfghjklzxcvbnm")
+    good = [" ".join(rng.choices(words, k=150)) for _ in range(120)]
+    texts = [t.translate(swapped) if i % 2 else t for i, t in enumerate(good)]
+    bags = [np.concatenate(list(passage_quality.encode_passages(t))) for t in texts[:80]]
+    model = passage_quality.fit_bags(bags, np.array([1.0, 0.0] * 40))
+    scores = model.scores(texts[80:])
+    assert scores[::2].min() > 0.8 and scores[1::2].max() < 0.2
+
+
+def test_passages_are_cut_alike_in_texts_of_any_length():
+    text = "".join(random.Random(2).choices("abc de, F1\n", k=5_000))
+    few = np.concatenate(list(passage_quality.encode_passages(text)))
+    many = np.concatenate(list(passage_quality.encode_passages(text * 200)))
+    assert len(few) == 5 and np.array_equal(np.tile(few, (200, 1)), many)
+
+
 def test_quality_of_odd_texts_and_labels(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "x" * 500_000), (4, "A fine text.")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None), (4, 1), (4, 1), (9, 0)], "doc_id long, quality int")
