@@ -2,8 +2,9 @@
 
 The training side is stored once as index blocks: each block holds some whole documents and,
 per term, the sorted positions at which it occurs. A search takes windows of consecutive test
-words, starts from the posting list of the window's rarest term in the block and intersects it
-with the offset-adjusted lists of the others, so common words are only probed, never scanned.
+words, starts from the posting list of each window's rarest term in the block and intersects it
+with the offset-adjusted lists of the others, so common words are only probed, never scanned. All
+windows of a block are looked up together.
 
 A document lies in exactly one block, so building and searching are both narrow: nothing is
 shuffled, and a passage that a third of all documents share costs no more per document than any
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.llm.words import words_of
@@ -93,39 +94,106 @@ def _one_list(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
 
 
+class _Tests:
+    """Windows of test items: positions in one array of term numbers."""
+
+    def __init__(self, items: list[tuple[str | None, str | None]], window: int):
+        numbers: dict[bytes, int] = {}
+        ids: dict[str | None, int] = {}
+        codes: list[np.ndarray] = []
+        places: dict[int, list[np.ndarray]] = {}
+        owners: dict[int, list[np.ndarray]] = {}
+        total = 0
+        for item_id, text in items:
+            words = words_of(text)
+            if not words:
+                continue
+            n = min(window, len(words))
+            count = len(words) - n + 1
+            codes.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int32, len(words)))
+            places.setdefault(n, []).append(np.arange(total, total + count, dtype=np.int32))
+            owners.setdefault(n, []).append(np.full(count, ids.setdefault(item_id, len(ids)), np.int32))
+            total += len(words)
+        self.terms, self.items = list(numbers), pa.array(list(ids), pa.string())
+        self.codes = np.concatenate(codes) if codes else np.empty(0, np.int32)
+        self.windows = [(n, np.concatenate(places[n]), np.concatenate(owners[n])) for n in places]
+
+
 class _Block:
     """Posting lists of one index block."""
 
-    def __init__(self, row: dict[str, pa.Scalar]):
-        self.doc_ids = row["doc_ids"].values.to_numpy(zero_copy_only=False)
+    def __init__(self, row: dict[str, pa.Scalar], tests: _Tests):
+        self.doc_ids = row["doc_ids"].values
         self.doc_ends = row["doc_ends"].values.to_numpy(zero_copy_only=False).astype(np.int64)
-        self.positions = row["positions"].values.to_numpy(zero_copy_only=False)
-        self.ends = row["term_ends"].values.to_numpy(zero_copy_only=False)
-        self.starts = np.concatenate([[0], self.ends[:-1]]) if len(self.ends) else self.ends
-        self.codes = {t: i for i, t in enumerate(row["terms"].values.to_pylist())}
-
-    def postings(self, code: int) -> np.ndarray:
-        return self.positions[self.starts[code] : self.ends[code]]
-
-    def find(self, window: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where the terms of ``window`` occur in order: start positions, and whether each is
-        an exact phrase. With a ``slop`` every other term may lie that far from its place
-        relative to the rarest one."""
-        order = np.argsort(self.ends[window] - self.starts[window], kind="stable")
-        found = self.postings(window[order[0]]).astype(np.int64) - order[0]
-        exact = np.ones(len(found), bool)
-        for k in order[1:]:
-            if not len(found):
-                break
-            there = self.postings(window[k])
-            near = np.searchsorted(there, found + k - slop)
-            hit = near < len(there)
-            hit[hit] = there[near[hit]] <= (found + k + slop)[hit]
+        positions = row["positions"].values.to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = row["term_ends"].values.to_numpy(zero_copy_only=False)
+        counts = np.diff(ends, prepend=0)
+        #: all posting lists in one sorted array: the term's number in the high half, the position in the low
+        self.postings = (np.repeat(np.arange(len(ends), dtype=np.int64), counts) << 32) + positions
+        here = {t: i for i, t in enumerate(row["terms"].values.to_pylist())}
+        self.term = np.fromiter((here.get(t, -1) for t in tests.terms), np.int64, len(tests.terms))
+        # a last entry of 0 stands for terms that the block lacks
+        self.starts, self.counts = np.append(ends - counts, 0), np.append(counts, 0)
+
+    def find(self, windows: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the terms of each row of ``windows`` (term numbers of the block) occur in order: the
+        row, the start position, and whether it is an exact phrase. With a ``slop`` every other
+        term may lie that far from its place relative to the rarest one."""
+        order = np.argsort(self.counts[windows], axis=1, kind="stable")
+        rarest = windows[np.arange(len(windows)), order[:, 0]]
+        counts = self.counts[rarest]
+        row = np.repeat(np.arange(len(windows)), counts)
+        at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + self.starts[rarest][row]
+        found = (self.postings[at] & 0xFFFFFFFF) - order[row, 0]
+        exact = np.ones(len(row), bool)
+        for k in order.T[1:]:
+            place = (windows[row, k[row]] << 32) + found + k[row]
+            near = np.minimum(np.searchsorted(self.postings, place - slop), len(self.postings) - 1)
+            hit = (self.postings[near] >= place - slop) & (self.postings[near] <= place + slop)
             if slop:
-                at = np.minimum(np.searchsorted(there, found + k), len(there) - 1)
-                exact &= there[at] == found + k
-            found, exact = found[hit], exact[hit]
-        return found, exact
+                there = np.minimum(np.searchsorted(self.postings, place), len(self.postings) - 1)
+                exact &= self.postings[there] == place
+            row, found, exact = row[hit], found[hit], exact[hit]
+        return row, found, exact
+
+    def matches(self, tests: _Tests, slop: int, at_once: int = 2_000_000) -> pa.RecordBatch:
+        """One row per document of the block with the places where test items occur in it."""
+        parts = [np.empty((5, 0), np.int64)]
+        for n, places, owners in tests.windows:
+            for lo in range(0, len(places), 100_000):
+                windows = self.term[tests.codes[places[lo : lo + 100_000, None] + np.arange(n)]]
+                complete = np.flatnonzero((windows >= 0).all(axis=1))
+                windows, owner = windows[complete], owners[lo + complete]
+                work = np.cumsum(self.counts[windows].min(axis=1))
+                cuts = np.searchsorted(work, np.arange(0, work[-1] if len(work) else 0, at_once), side="left")
+                for a, b in zip(cuts, [*cuts[1:], len(windows)]):
+                    row, start, exact = self.find(windows[a:b], slop)
+                    doc = np.searchsorted(self.doc_ends, start, side="right")
+                    first = np.append(0, self.doc_ends)[doc]
+                    inside = (start >= first) & (start + n <= np.append(self.doc_ends, 0)[doc])
+                    start = start - first
+                    parts.append(np.stack([doc, owner[a:b][row], exact, start, start + n])[:, inside])
+        doc, item, exact, start, end = np.concatenate(parts, axis=1)
+        order = np.lexsort((start, exact, item, doc))
+        doc, item, exact, start, end = (v[order] for v in (doc, item, exact, start, end))
+        # windows of one item that touch become one span
+        changes = (np.diff(doc) != 0) | (np.diff(item) != 0) | (np.diff(exact) != 0)
+        group = np.cumsum(np.append(False, changes)[: len(doc)]) << 32
+        reach = np.maximum.accumulate(group + end)
+        opens = np.flatnonzero(np.append(True, (group + start)[1:] > reach[:-1])[: len(doc)])
+        closes = np.append(opens[1:], len(doc))[: len(opens)] - 1
+        spans = pa.StructArray.from_arrays(
+            [
+                tests.items.take(pa.array(item[opens])),
+                pa.array(start[opens]),
+                pa.array((reach - group)[closes]),
+                pa.array(exact[opens].astype(bool)),
+            ],
+            names=["item_id", "start", "end", "exact"],
+        )
+        per_doc = np.searchsorted(doc[opens], np.arange(len(self.doc_ends) + 1)).astype(np.int32)
+        columns = [self.doc_ids, pa.array(np.diff(self.doc_ends, prepend=0)), pa.ListArray.from_arrays(pa.array(per_doc), spans)]
+        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "matches"])
 
 
 def search_index(index: DataFrame, items: list[tuple[str | None, str | None]], *, window: int = 10, slop: int = 0) -> DataFrame:
@@ -137,41 +205,12 @@ def search_index(index: DataFrame, items: list[tuple[str | None, str | None]], *
     are listed too, marked ``exact = false``. ``items`` is one slice of the tests, small enough
     to ship to every task.
     """
-    tests = []
-    for item_id, text in items:
-        words = words_of(text)
-        n = min(window, len(words))
-        tests += [(item_id, words[i : i + n]) for i in range(len(words) - n + 1) if n]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tests = _Tests(items, window)
         for batch in batches:
             for i in range(batch.num_rows):
-                block = _Block({name: batch.column(name)[i] for name in batch.schema.names})
-                hits: dict[tuple[int, str, bool], list[list[int]]] = {}
-                for item_id, words in tests:
-                    codes = [block.codes.get(w, -1) for w in words]
-                    if -1 in codes:
-                        continue
-                    for start, exact in zip(*block.find(np.array(codes), slop)):
-                        doc = int(np.searchsorted(block.doc_ends, start, side="right"))
-                        first = int(block.doc_ends[doc - 1]) if doc else 0
-                        if start < first or start + len(words) > block.doc_ends[doc]:
-                            continue
-                        a, b = int(start) - first, int(start) - first + len(words)
-                        spans = hits.setdefault((doc, item_id, bool(exact)), [])
-                        if spans and spans[-1][0] <= a <= spans[-1][1]:
-                            spans[-1][1] = max(b, spans[-1][1])
-                        else:
-                            spans.append([a, b])
-                per_doc: list[list[dict]] = [[] for _ in block.doc_ids]
-                for (doc, item_id, exact), spans in hits.items():
-                    per_doc[doc] += [{"item_id": item_id, "start": a, "end": b, "exact": exact} for a, b in spans]
-                kind = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("exact", pa.bool_())]))
-                lengths = np.diff(block.doc_ends, prepend=0)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(block.doc_ids, pa.int64()), pa.array(lengths, pa.int64()), pa.array(per_doc, kind)],
-                    names=["doc_id", "n_words", "matches"],
-                )
+                yield _Block({name: batch.column(name)[i] for name in batch.schema.names}, tests).matches(tests, slop)
 
     return index.mapInArrow(search, MATCH_SCHEMA)
 
@@ -218,13 +257,19 @@ def contamination_report(documents: DataFrame, tests: DataFrame, **options) -> D
     match), ``n_items``, ``items_sha256`` (SHA-256 of the sorted, comma-joined item ids) and
     ``contaminated``. Takes the options of :func:`passage_matches`."""
     found = passage_matches(documents, tests, **options)
-    words = F.flatten(F.transform("matches", lambda m: F.sequence(m["start"], m["end"] - 1)))
+    spans = F.array_sort(F.transform("matches", lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"))))
+    nothing = F.struct(F.lit(0).cast("bigint").alias("words"), F.lit(0).cast("bigint").alias("reach"))
+
+    def add(so_far: Column, span: Column) -> Column:
+        new = F.greatest(span["end"] - F.greatest(span["start"], so_far["reach"]), F.lit(0).cast("bigint"))
+        return F.struct((so_far["words"] + new).alias("words"), F.greatest(so_far["reach"], span["end"]).alias("reach"))
+
     items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"])))
     hit = F.size("matches") > 0
     return found.select(
         "doc_id",
         "n_words",
-        F.when(hit, F.size(F.array_distinct(words))).otherwise(0).cast("bigint").alias("n_hit"),
+        F.aggregate(spans, nothing, add, lambda total: total["words"]).alias("n_hit"),
         F.size(items).cast("bigint").alias("n_items"),
         F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
         hit.alias("contaminated"),

@@ -151,6 +151,30 @@ def test_contamination_counts(spark):
     assert not any(r.contaminated for r in contamination.contamination_report(frames[0], frames[1].limit(0)).collect())
 
 
+@pytest.mark.parametrize("slice_chars", [20_000_000, 300])
+def test_contamination_equals_a_plain_search(spark, slice_chars):
+    """Made-up texts of few different words, so that windows overlap, repeat and almost match."""
+    rng = random.Random(11)
+    text = lambda n: " ".join(rng.choices("abc", k=n))
+    items = [(str(i % 50), text(rng.choice([0, 2, 7, 10, 11, 14]))) for i in range(60)]
+    docs = [(i, text(rng.choice([0, 1, 9, 30, 400]))) for i in range(60)]
+    expected = {}
+    for doc_id, doc in docs:
+        words, hit, found = doc.split(), set(), set()
+        for item_id, item in items:
+            item = item.split()
+            n = min(10, len(item))
+            for k in range(len(item) - n + 1 if n else 0):
+                for at in range(len(words) - n + 1):
+                    if words[at : at + n] == item[k : k + n]:
+                        hit.update(range(at, at + n))
+                        found.add(item_id)
+        expected[doc_id] = (len(words), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit))
+    frames = spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id string, text string")
+    report = contamination.contamination_report(*frames, slice_chars=slice_chars)
+    assert {r.doc_id: tuple(r)[1:] for r in report.collect()} == expected
+
+
 def test_proximity_matches(spark):
     docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b x c d e"), (3, "a b x y z c d e")], DOCS)
     tests = spark.createDataFrame([(1, "a b c d e")], "item_id long, text string")
