@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.llm import contamination, jaccard_join, language_id, source_mixing, token_files
-from reelstat.session import read_table, run_folder
+from reelstat.session import bound_text_batches, read_table, run_folder
 
 #: A text less like every known language than this is no text in any of them.
 LEAST_LANGUAGE_SCORE = 0.1
@@ -23,6 +23,7 @@ LEAST_SCORED_LETTERS = 40
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters, and longer ones unlike every language of the labelled ones."""
+    bound_text_batches(spark)
     found = language_id.identify_language(docs, language_id.learn_profiles(docs), lang_col="_lang", score_col="_score")
     short = F.regexp_count("text", F.lit(r"\p{L}")) < LEAST_SCORED_LETTERS
     known = (F.col("_lang") != language_id.UNDETERMINED) & ((F.col("_score") >= LEAST_LANGUAGE_SCORE) | short)
@@ -31,11 +32,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of every class of near copies."""
+    bound_text_batches(spark)
     return jaccard_join.one_of_each_class(docs, jaccard_join.similarity_join(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that repeat ten words in a row, or all of a shorter item, of a benchmark."""
+    bound_text_batches(spark)
     report = contamination.contamination_report(docs, read_table(spark, sf_dir, "benchmark"))
     return docs.join(report.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
@@ -50,6 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Writes the token files and returns each document's place in them."""
+    bound_text_batches(spark)
     path = f"{run_folder(spark, 'corpus')}/tokens"
     token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens")

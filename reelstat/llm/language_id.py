@@ -90,8 +90,8 @@ class GramVectors:
             key = key << np.uint64(_BITS) | codes[k : len(codes) - self.n + 1 + k]
         grams, counts = np.unique(key, return_counts=True)
         total = np.zeros(self.size)
-        for lo in range(0, len(grams), 4096):
-            total += counts[lo : lo + 4096].astype(np.float32) @ self.of(grams[lo : lo + 4096]).astype(np.float32)
+        for lo in range(0, len(grams), 512):
+            total += counts[lo : lo + 512].astype(np.float32) @ self.of(grams[lo : lo + 512]).astype(np.float32)
         return total
 
 

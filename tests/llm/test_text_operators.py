@@ -8,6 +8,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,6 +134,22 @@ def test_short_texts_of_a_known_language_stay_in_the_corpus(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2, 3]
 
 
+def test_language_stage_hands_over_long_texts_in_small_batches(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    docs = spark.range(0, 100, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 40_000).alias("text"), F.lit("en").alias("lang"))
+    sizes = lambda batches: (pa.record_batch({"n": [b.nbytes]}) for b in batches)
+    spark.conf.unset(key)
+    try:
+        corpus_pipeline.keep_known_languages(spark, docs, "")
+        found = [r.n for r in docs.mapInArrow(sizes, "n bigint").collect()]
+        assert sum(found) > 20_000_000 and max(found) < 3_000_000
+        spark.conf.set(key, "5m")
+        corpus_pipeline.keep_known_languages(spark, docs, "")
+        assert spark.conf.get(key) == "5m"
+    finally:
+        spark.conf.unset(key)
+
+
 def test_nothing_to_learn_from_gives_no_language(spark, languages):
     empty = language_id.learn_profiles(spark.createDataFrame([], "lang string, text string"))
     docs = spark.createDataFrame([("some text",)], "text string")
